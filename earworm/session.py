@@ -23,11 +23,13 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "earworm") -> SparkSession:
+                  app_name: str = "earworm", driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

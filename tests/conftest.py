@@ -10,7 +10,7 @@ from earworm.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 4, app_name="earworm-tests")
+    session = build_session("local[4]", 4, app_name="earworm-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
