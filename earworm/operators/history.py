@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 # Attributes of a track shown in the summary, taken together from one row.
 TRACK_ATTRIBUTES = ["track_name", "artists", "spotify_url", "danceability", "energy", "valence"]
 
-# Total order of history rows used to pick a track's earliest row.
-EARLIEST_ROW_ORDER = ["played_at", "unique_id", "upload_timestamp", "listener_id", "batch_id"]
+# Total order of history rows used to pick a track's earliest row (load order last).
+EARLIEST_ROW_ORDER = ["played_at", "unique_id", "upload_timestamp", "listener_id", "batch_id",
+                      "_load_file", "_load_row"]
 
+# Order of the copies of one play: the copy loaded first wins.
+FIRST_LOADED_ORDER = ["upload_timestamp", "batch_id", "_load_file", "_load_row"]
 
-def canonical_plays(history: DataFrame) -> DataFrame:
-    """One row per (listener_id, unique_id): the copy loaded first.
 
-    First means earliest upload_timestamp, then lowest batch_id (then the rest
-    of the row, so the pick is deterministic). Copies of one play are few, so
-    the window's groups stay small; Spark inserts a partial group limit ahead of
-    the shuffle, which drops map-side copies before they move.
+def first_loaded(history: DataFrame, keys: tuple[str, ...] = ("listener_id", "unique_id"),
+                 order: list[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the first under ``order`` (default: the copy loaded first).
+
+    First loaded means earliest upload_timestamp, then lowest batch_id, then
+    position in append order. Copies of one play are few, so the window's
+    groups stay small; Spark inserts a partial group limit ahead of the
+    shuffle, which drops map-side copies before they move.
     """
-    w = Window.partitionBy("listener_id", "unique_id").orderBy(
-        F.col("upload_timestamp").asc_nulls_last(), F.col("batch_id").asc_nulls_last(),
-        F.col("played_at").asc_nulls_last(), F.col("track_id").asc_nulls_last())
+    cols = [c for c in (order or FIRST_LOADED_ORDER) if c in history.columns]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in cols])
     return history.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def canonical_plays(history: DataFrame) -> DataFrame:
+    """One row per (listener_id, unique_id): the copy loaded first."""
+    return first_loaded(history)
+
+
 def _earliest_struct(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.functions import batch_file_name
-from earworm.operators.history import canonical_plays
+from earworm.operators.history import first_loaded
 from earworm.schemas import STORED_HISTORY
 from earworm.session import scratch_path
 from earworm.sinks.files import overwrite_partitions
@@ -41,7 +41,8 @@ def compact_history(spark: SparkSession, folder: str, output_path: str | None =
     back from what was written.
     """
     path = output_path or scratch_path(spark, "compact_history")
-    compacted = canonical_plays(read_history(spark, folder)).select(*STORED_COLUMNS)
+    order = ["upload_timestamp", "batch_id", "played_at", "_load_file", "_load_row"]
+    compacted = first_loaded(read_history(spark, folder), order=order).select(*STORED_COLUMNS)
     overwrite_partitions(compacted.repartition("ingest_date"), path, ("ingest_date",))
     return spark.read.parquet(path).select(*STORED_COLUMNS)
 

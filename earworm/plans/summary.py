@@ -18,12 +18,12 @@ WITH counts AS (
   SELECT track_id, count(*) AS times_played FROM play_history GROUP BY track_id
 ), firsts AS (
   SELECT track_id,
-         first(track_name ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id) AS track_name,
-         first(artists ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id) AS artists,
-         first(spotify_url ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id) AS spotify_url,
-         first(danceability ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id) AS danceability,
-         first(energy ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id) AS energy,
-         first(valence ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id) AS valence
+         first(track_name ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS track_name,
+         first(artists ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS artists,
+         first(spotify_url ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS spotify_url,
+         first(danceability ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS danceability,
+         first(energy ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS energy,
+         first(valence ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS valence
   FROM play_history GROUP BY track_id
 )
 SELECT CAST(row_number() OVER (ORDER BY c.times_played DESC, c.track_id) AS INTEGER) AS rank,

@@ -8,6 +8,7 @@ selections of the calling job reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,9 +19,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Hidden columns giving each history row's position in append order.
+LOAD_ORDER = ["_load_file", "_load_row"]
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The play history table (one row per loaded play, repeats included)."""
-    return read_table(spark, folder, "play_history")
+    """The play history table (one row per loaded play, repeats included).
+
+    History is stored in append order, so each row's file and row index are
+    kept as ``_load_file`` and ``_load_row``: the last tie-break when two copies
+    of a play agree on every ordering column the question names. Unused, they
+    are pruned from the scan.
+    """
+    df = read_table(spark, folder, "play_history")
+    return df.select("*", F.col("_metadata.file_path").alias("_load_file"),
+                     F.col("_metadata.row_index").alias("_load_row"))
 
 
 def read_play_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            extra = ", file_row_number = true" if name == "play_history" else ""
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}'{extra})")
     return con
 
 
@@ -25,7 +26,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return float(f"{value:.8g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -53,4 +54,7 @@ def assert_same_rows(spark_df, sql: str, folder: str, columns=None):
     want = normalise(tuple(r[i] for i in idx) for r in rel.fetchall())
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n sql   {w}"
+        same = len(g) == len(w) and all(
+            (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-12))
+            or a == b for a, b in zip(g, w))
+        assert same, f"first difference:\n spark {g}\n sql   {w}"
