@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what each listening job returns.
 
 Used by the test suite to check the Spark jobs on the same Parquet tables,
-registered as views under their table names (history with its
-``file_row_number``, the position in append order). Every statement starts from the
+registered as views under their table names. History rows are numbered in
+scan order (``file_row_number``, the position in append order), the last
+tie-break between copies, as in the jobs. Every statement starts from the
 same de-duplicated plays: one row per (listener_id, unique_id), the copy loaded
 first.
 """
@@ -13,7 +14,7 @@ WITH plays AS (
   SELECT * EXCLUDE (rn, file_row_number) FROM (
     SELECT *, row_number() OVER (PARTITION BY listener_id, unique_id
                                  ORDER BY upload_timestamp, batch_id, file_row_number) AS rn
-    FROM play_history) WHERE rn = 1
+    FROM (SELECT *, row_number() OVER () AS file_row_number FROM play_history)) WHERE rn = 1
 )
 """
 

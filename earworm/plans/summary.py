@@ -14,8 +14,10 @@ from earworm.sources.tables import read_history
 
 # Top tracks SQL: count all rows per track, attributes from the earliest row, top ten by count then id.
 TOP_TRACKS_SQL = """
-WITH counts AS (
-  SELECT track_id, count(*) AS times_played FROM play_history GROUP BY track_id
+WITH history AS (
+  SELECT *, row_number() OVER () AS file_row_number FROM play_history
+), counts AS (
+  SELECT track_id, count(*) AS times_played FROM history GROUP BY track_id
 ), firsts AS (
   SELECT track_id,
          first(track_name ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS track_name,
@@ -24,7 +26,7 @@ WITH counts AS (
          first(danceability ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS danceability,
          first(energy ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS energy,
          first(valence ORDER BY played_at, unique_id, upload_timestamp, listener_id, batch_id, file_row_number) AS valence
-  FROM play_history GROUP BY track_id
+  FROM history GROUP BY track_id
 )
 SELECT CAST(row_number() OVER (ORDER BY c.times_played DESC, c.track_id) AS INTEGER) AS rank,
        c.track_id, c.times_played, f.track_name, f.artists, f.spotify_url, f.danceability, f.energy, f.valence
