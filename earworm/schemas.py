@@ -109,3 +109,33 @@ LANDING_PREFIX = "tracks"
 
 # Page kinds of a landed response.
 PAGE_KINDS = ("ok", "empty", "error", "malformed")
+
+# Landed tables: one row per response or staged file.
+PLAY_PAGES_TABLE = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("listener_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+FEATURE_PAGES_TABLE = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("for_page_id", T.LongType()),
+    T.StructField("listener_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+STAGED_FILES_TABLE = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("listener_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("staged_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
+LANDED_TABLES = {
+    "play_pages": PLAY_PAGES_TABLE,
+    "feature_pages": FEATURE_PAGES_TABLE,
+    "staged_files": STAGED_FILES_TABLE,
+}

@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earworm.session import path_exists
-from earworm.sources.tables import table_path
+from earworm.schemas import LANDED_TABLES
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    ``folder`` is either a folder holding ``<name>.parquet`` (a file or a
-    folder of parts) or a landing folder of part files for that table.
+    ``folder`` holds the table as ``<name>.parquet`` or as landed files
+    ``<name>*.parquet``; files that land later are picked up by later triggers.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(LANDED_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def folder_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
