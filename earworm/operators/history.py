@@ -71,14 +71,17 @@ def top_k(df: DataFrame, k: int, order: list[Column], by: tuple[str, ...] = (),
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def top_tracks(history: DataFrame, k: int = 10) -> DataFrame:
+def top_tracks(history: DataFrame, k: int = 10, counts_source: DataFrame | None = None) -> DataFrame:
     """The ``k`` most played tracks of all time, ties by ascending track_id, ranked from 1.
 
     Counts first (a hash aggregate over two columns), keeps the top k, then
     fetches the attributes for those k tracks only. The k ids are a proven-size
     broadcast that prunes history before the attribute aggregate.
+    ``counts_source`` is the same rows without load-order columns, so the
+    counting scan reads the track id alone.
     """
-    counts = history.groupBy("track_id").agg(F.count(F.lit(1)).alias("times_played"))
+    source = counts_source if counts_source is not None else history
+    counts = source.groupBy("track_id").agg(F.count(F.lit(1)).alias("times_played"))
     top = top_k(counts, k, [F.col("times_played").desc(), F.col("track_id").asc()])
     order = [c for c in EARLIEST_ROW_ORDER if c in history.columns]
     attrs = (history.join(F.broadcast(top.select("track_id")), "track_id", "left_semi")

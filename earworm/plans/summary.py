@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earworm.operators import history as ops
 from earworm.session import scratch_path
 from earworm.sinks.files import overwrite_table
-from earworm.sources.tables import read_history
+from earworm.sources.tables import read_history, read_table
 
 # Top tracks SQL: count all rows per track, attributes from the earliest row, top ten by count then id.
 TOP_TRACKS_SQL = """
@@ -38,7 +38,7 @@ LIMIT 10
 
 def top_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most played tracks of all time, ranked; the flagship summary."""
-    return ops.top_tracks(read_history(spark, folder), k)
+    return ops.top_tracks(read_history(spark, folder), k, counts_source=read_table(spark, folder, "play_history"))
 
 
 def track_play_counts(spark: SparkSession, folder: str) -> DataFrame:
