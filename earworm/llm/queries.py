@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.llm import embeddings, line_dedup, mixing, packing, quality, sharding, simhash, token_files
+from earworm.llm import embeddings, line_dedup, mixing, packing, quality, repeats, sharding, simhash, token_files
 from earworm.llm.tables import input_table
 from earworm.llm.tokens import tokenizer_file
 from earworm.session import scratch_path
@@ -49,6 +49,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.group_near_vectors(input_table(spark, folder, "embeddings"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its bytes, those removed because they repeat earlier ones, and the hash of what is left."""
+    return repeats.remove_repeats(input_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents to token files and returns what a reader finds in them."""
     files = scratch_path(spark, "token-files")
