@@ -19,6 +19,11 @@ KNOWN_WORDS = 1_000_000
 LONGEST_KNOWN = 48
 BATCH_CHARS = 4_000_000
 
+# Byte-level vocabularies spell each byte as one character: printable ones as
+# themselves, the others by the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
 # White space on both sides of a space, or before a space that ends the text.
 RUN_OF_SPACES = re.compile(r"\s (?:\s|\Z)")
 
@@ -36,6 +41,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
@@ -58,7 +64,8 @@ class WordEncoder:
         found = [s + b"".join(map(known, p[1:])) for s, p in zip(starts, parts)]
         for w in words:
             if len(w) > LONGEST_KNOWN:
-                del self.known[w]
+                self.known.pop(w, None)
+                self.known.pop(w.rstrip(string.punctuation), None)
         return found
 
     def learn(self, words: set[str]) -> None:
@@ -66,11 +73,17 @@ class WordEncoder:
         cut = {w: stem for w in words if (stem := w.rstrip(string.punctuation)).isalpha()}
         marks = list({w[len(stem):] for w, stem in cut.items()} - self.marks.keys())
         self.marks.update(zip(marks, self._ids(marks)))
-        new = list({cut.get(w, w) for w in words} - self.known.keys())
-        ids = dict(zip(new, self._ids([" " + w for w in new])))
-        for w in words:
-            stem = cut.get(w, w)
-            self.known[w] = (ids[stem] if stem in ids else self.known[stem]) + self.marks[w[len(stem):]]
+        other = list(words - cut.keys() - self.known.keys())
+        self.known.update(zip(other, self._ids([" " + w for w in other])))
+        merge, known, marks, space = self.model.tokenize, self.known, self.marks, chr(SPELLING[ord(" ")])
+        for w, stem in cut.items():
+            # A word of letters is one unit, so the merges alone give its ids.
+            ids = known.get(stem)
+            if ids is None:
+                spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(SPELLING)
+                ids = known[stem] = array("I", [t.id for t in merge(space + spelled)]).tobytes()
+            if len(stem) < len(w):
+                known[w] = ids + marks[w[len(stem):]]
 
 
 @lru_cache(maxsize=2)
