@@ -31,13 +31,13 @@ CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 SPREADS = 6.0
 LEAST_DOCS = 200
 # Each metric, and the least quartile spread it is taken to have, so that groups of
-# equal documents tolerate small differences.
+# like documents tolerate the odd long word or repeated line.
 METRICS = {
-    "word_length": ("word_chars / n_words", 0.5),
+    "word_length": ("word_chars / n_words", 0.8),
     "symbols_per_word": ("n_symbols / n_words", 0.02),
     "capital_share": ("n_capitals / word_chars", 0.03),
-    "dup_line_share": ("n_dup_lines / n_lines", 0.05),
-    "repeat_share": ("n_repeat_words / n_words", 0.02),
+    "dup_line_share": ("n_dup_lines / n_lines", 0.1),
+    "repeat_share": ("n_repeat_words / n_words", 0.04),
 }
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines"]
 
