@@ -16,6 +16,9 @@ NON_WORD = r"(?U)\W+"
 # First calendar date in a file name.
 DATE_IN_NAME = r"\d{4}-\d{2}-\d{2}"
 
+# Spelling of a delivered play time: UTC, with or without a fraction.
+PLAYED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+
 # CSV timestamp spelling: date, time, optional fraction, numeric offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]xxx"
 
@@ -43,12 +46,12 @@ def play_unique_id(track_id: Column, played_at_text: Column) -> Column:
 
 def parse_played_at(text: Column) -> Column:
     """ISO-8601 UTC text, with or without fractional seconds; null when unparsable."""
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(PLAYED_AT), F.try_to_timestamp(text))
 
 
 def parse_csv_timestamp(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.ffffff]+00:00`` as a timestamp; null when it does not parse."""
-    return F.try_to_timestamp(text, F.lit(CSV_TIMESTAMP_FORMAT))
+    return F.when(F.endswith(text, F.lit("+00:00")), F.try_to_timestamp(text, F.lit(CSV_TIMESTAMP_FORMAT)))
 
 
 def to_epoch_millis(ts: Column) -> Column:

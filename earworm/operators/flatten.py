@@ -11,7 +11,7 @@ from earworm.functions import (
     parse_played_at,
     play_unique_id,
 )
-from earworm.schemas import FEATURE_COLUMNS
+from earworm.schemas import FEATURE_COLUMNS, INTEGER_FEATURES
 from earworm.sources.pages import decode_feature_pages, decode_play_pages
 
 PLAY_COLUMNS = [
@@ -60,7 +60,7 @@ def feature_entries(feature_pages: DataFrame) -> DataFrame:
     return exploded.where(F.col("entry").isNotNull() & F.col("entry.id").isNotNull()).select(
         "page_id", "fetched_at", "position",
         F.col("entry.id").alias("track_id"),
-        *[F.col("entry")[c].alias(c) for c in FEATURE_COLUMNS],
+        *[F.col("entry")[c].cast("bigint" if c in INTEGER_FEATURES else "double").alias(c) for c in FEATURE_COLUMNS],
     )
 
 

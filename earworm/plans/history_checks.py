@@ -43,7 +43,7 @@ def compact_history(spark: SparkSession, folder: str, output_path: str | None =
     path = output_path or scratch_path(spark, "compact_history")
     order = ["upload_timestamp", "batch_id", "played_at", "_load_file", "_load_row"]
     compacted = first_loaded(read_history(spark, folder), order=order).select(*STORED_COLUMNS)
-    overwrite_partitions(compacted.repartition("ingest_date"), path, ("ingest_date",))
+    overwrite_partitions(compacted.hint("rebalance", "ingest_date"), path, ("ingest_date",))
     return spark.read.parquet(path).select(*STORED_COLUMNS)
 
 

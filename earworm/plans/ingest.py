@@ -19,7 +19,7 @@ from earworm.session import scratch_path
 from earworm.sinks.files import append_history
 from earworm.sinks.landing import land_batches_csv
 from earworm.sources.pages import decode_play_pages
-from earworm.sources.tables import read_feature_pages, read_history, read_play_pages
+from earworm.sources.tables import read_feature_pages, read_history, read_play_pages, stored_plays
 
 
 def _run_folder(spark: SparkSession, run_folder: str | None, name: str) -> str:
@@ -34,16 +34,16 @@ def new_batches(play_pages: DataFrame, feature_pages: DataFrame, history: DataFr
     kept; without it every play whose (listener_id, unique_id) is absent from
     history is kept (a replay that accepts late plays).
     """
-    plays = ingest.landed_plays(flatten.flatten_plays(play_pages))
+    # Incomplete plays leave first: a missing time or id must not drop them at the cursor or as copies.
+    plays, bad = ingest.split_quarantine(ingest.landed_plays(flatten.flatten_plays(play_pages)))
     if use_cursor:
         plays = cursor.with_cursor(plays, history, default_ms).where(F.col("played_at") > F.col("cursor_at"))
     plays = ingest.first_copy_per_play(plays)
     if not use_cursor:
         stored = history.select("listener_id", "unique_id")
         plays = plays.join(stored, ["listener_id", "unique_id"], "left_anti")
-    good, bad = ingest.split_quarantine(plays)
     features = flatten.flatten_features(feature_pages)
-    return ingest.to_batch_rows(good, features), bad
+    return ingest.to_batch_rows(plays, features), bad
 
 
 def fetch_and_enrich_batches(spark: SparkSession, folder: str, run_folder: str | None = None,
@@ -71,13 +71,11 @@ def replay_all_landed_pages(spark: SparkSession, folder: str, run_folder: str |
     """Rebuild ingestion from every landed page, accepting late plays; add only plays history lacks.
 
     New rows are appended to ``<run>/history`` partitioned by ingest_date. History
-    is the stored table plus ``history_paths`` (earlier appends), so a rerun
-    that includes this run's append adds nothing.
+    is the stored table, ``history_paths`` (earlier appends) and what this run
+    folder already holds, so a rerun adds nothing.
     """
     out = _run_folder(spark, run_folder, "replay")
-    history = read_history(spark, folder)
-    for extra in history_paths or []:
-        history = history.unionByName(spark.read.parquet(extra), allowMissingColumns=True)
+    history = stored_plays(spark, folder, [*(history_paths or []), f"{out}/history"])
     batches, bad = new_batches(read_play_pages(spark, folder), read_feature_pages(spark, folder),
                                history, use_cursor=False)
     bad.drop("has_track").write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -78,9 +78,10 @@ PLAY_PAGE = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
+# Whole numbers may be delivered as 5 or 5.0, so all measures are decoded as doubles.
 FEATURE_ENTRY = T.StructType(
     [T.StructField("id", T.StringType())]
-    + [T.StructField(c, _feature_type(c)) for c in FEATURE_COLUMNS]
+    + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
 )
 
 FEATURE_PAGE = T.StructType([

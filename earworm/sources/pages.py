@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from earworm.schemas import FEATURE_PAGE, PLAY_PAGE
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
 
 def _has_key(body: Column, key: str) -> Column:
@@ -29,10 +29,12 @@ def _has_key(body: Column, key: str) -> Column:
 
 
 def _is_object(body: Column, decoded: Column) -> Column:
-    # A clean decode proves a JSON object; otherwise ask the key scanner.
-    return F.when(decoded.isNotNull() & decoded["_corrupt_record"].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(body).isNotNull()
-    )
+    # Parsers stop after the first value; as the only element of an array, text behind it shows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    # A clean decode proves a JSON object; otherwise ask a strict parser and the key scanner.
+    clean = decoded.isNotNull() & decoded["_corrupt_record"].isNull()
+    return alone & F.when(clean, F.lit(True)).otherwise(
+        F.try_parse_json(body).isNotNull() & F.json_object_keys(body).isNotNull())
 
 
 def decode_play_pages(pages: DataFrame, body: str = "body") -> DataFrame:
@@ -45,7 +47,7 @@ def decode_play_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     page = F.col("_page")
     is_object = _is_object(F.col(body), page)
     # items that are present but not an array make the decode fail; count them as empty.
-    has_error = page["error"].isNotNull() | (page["items"].isNull() & _has_key(F.col(body), "error"))
+    has_error = page["error"].isNotNull() | (F.contains(F.col(body), F.lit('"error"')) & _has_key(F.col(body), "error"))
     kind = (
         F.when(~is_object, F.lit("malformed"))
         .when(has_error, F.lit("error"))
@@ -69,7 +71,8 @@ def decode_feature_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     decoded = F.from_json(F.col(body), FEATURE_PAGE, _JSON_OPTIONS)
     df = pages.withColumn("_page", decoded)
     page = F.col("_page")
-    ok = page.isNotNull() & page["_corrupt_record"].isNull() & page["audio_features"].isNotNull()
+    # A mistyped value costs only itself: the page counts by its array.
+    ok = F.coalesce(_is_object(F.col(body), page) & page["audio_features"].isNotNull(), F.lit(False))
     return (
         df.withColumn("ok", ok)
         .withColumn("audio_features", F.when(ok, page["audio_features"]))

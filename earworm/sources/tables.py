@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earworm.session import path_exists
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -36,6 +38,16 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
                      F.col("_metadata.row_index").alias("_load_row"))
 
 
+def stored_plays(spark: SparkSession, folder: str, added: list[str]) -> DataFrame:
+    """listener_id and unique_id of every play in history and in those of the ``added`` tables that exist."""
+    keys = ["listener_id", "unique_id"]
+    plays = read_table(spark, folder, "play_history").select(*keys)
+    for path in added:
+        if path_exists(spark, path):
+            plays = plays.unionByName(spark.read.schema("listener_id long, unique_id string").parquet(path).select(*keys))
+    return plays
+
+
 def read_play_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "play_pages")
 

@@ -83,9 +83,8 @@ def ingest_stream(spark: SparkSession, folder: str, run_folder: str | None = Non
     out = (run_folder or scratch_path(spark, "ingest_stream")).rstrip("/")
     history_path, summary_path = f"{out}/history", f"{out}/summary"
     features_path = f"{out}/features"
-    from earworm.session import path_exists
-    if not path_exists(spark, features_path):
-        flatten.flatten_features(read_feature_pages(spark, folder)).write.mode("overwrite").parquet(features_path)
+    # Taken anew by every run, so that a resumed one sees responses that landed meanwhile.
+    flatten.flatten_features(read_feature_pages(spark, folder)).write.mode("overwrite").parquet(features_path)
     features = spark.read.parquet(features_path)
     base = read_history(spark, folder)
     schema = _appended_schema()

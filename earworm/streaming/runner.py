@@ -13,23 +13,16 @@ from earworm.schemas import LANDED_TABLES
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``folder``.
+    """Stream table ``name`` as it lands in ``folder``.
 
-    ``folder`` holds the table as ``<name>.parquet`` or as landed files
-    ``<name>*.parquet``; files that land later are picked up by later triggers.
+    The table is ``<name>.parquet``, a file or a folder of part files, or several such
+    entries ``<name>*.parquet``. What lands later is picked up by later triggers, other
+    tables in ``folder`` are not looked at, and a table that is not there yet is empty.
     """
     reader = spark.readStream.schema(LANDED_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
-
-
-def folder_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file landing in ``landing``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
