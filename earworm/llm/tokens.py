@@ -17,7 +17,7 @@ from functools import lru_cache
 
 KNOWN_WORDS = 1_000_000
 LONGEST_KNOWN = 48
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 # Byte-level vocabularies spell each byte as one character: printable ones as
 # themselves, the others by the characters from 256 on.
