@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their ids and their place in windows of 2048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file())
+    # Fewer known words than usual: the ids are sorted beside the workers that make them.
+    pieces = packing.token_pieces(docs, tokenizer_file(), known_words=400_000)
     return packing.pack_pieces(pieces, ["doc_id", "start"])
 
 

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earworm.llm.tables import numbered, saved
-from earworm.llm.tokens import encoder, slices
+from earworm.llm.tokens import KNOWN_WORDS, encoder, slices
 
 WINDOW = 2048
 GRAIN = 16
 END_ID = 1
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID,
+                 known_words: int = KNOWN_WORDS) -> DataFrame:
     """The token ids of every document and its end id, cut into pieces of at most one window.
 
     Returns doc_id, start (the document's ids before the piece), length, ids
@@ -37,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             for first, last in slices(texts):
                 out = []
-                for i, ids in enumerate(encoder(tokenizer).encode([t or "" for t in texts[first:last]]), first):
+                for i, ids in enumerate(encoder(tokenizer, known_words).encode([t or "" for t in texts[first:last]]), first):
                     ids += end
                     out += [(i, at // 4, ids[at:at + 4 * window], len(ids) // 4)
                             for at in range(0, len(ids), 4 * window)]

@@ -36,7 +36,8 @@ def tokenizer_file(folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
+        self.known_words = known_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -57,7 +58,7 @@ class WordEncoder:
         words: set[str] = set()
         for p in parts:
             words.update(p[1:])
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.known_words:
             self.known = {}
         self.learn(words - self.known.keys())
         known = self.known.__getitem__
@@ -87,9 +88,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and file."""
-    return WordEncoder(path)
+def encoder(path: str, known_words: int = KNOWN_WORDS) -> WordEncoder:
+    """One encoder per worker process and file; a million known words take about 200 MB."""
+    return WordEncoder(path, known_words)
 
 
 def slices(texts: list[str | None]) -> list[tuple[int, int]]:
