@@ -126,10 +126,12 @@ def pack_pieces(pieces: DataFrame, by: list[str], window: int = WINDOW, grain: i
 
     ``pieces`` has a ``length`` of 1 to ``window``; ``by`` names columns that tell its
     rows apart. Other columns are kept. Equal rows are packed one by one, and no
-    pieces give no windows.
+    pieces give no windows. Only lengths and ``by`` go through the planning steps; the
+    other columns, token ids among them, move once, to meet their place.
     """
     spark = pieces.sparkSession
-    pieces = saved(pieces.withColumn("_grains", F.ceil(F.col("length") / grain).cast("int")), "pieces")
+    pieces = saved(pieces.withColumn("_grains", F.ceil(F.col("length") / grain).cast("int"))
+                   .withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     histogram = {r["_grains"]: r["count"] for r in pieces.groupBy("_grains").count().collect()}
     taken, base, runs = dict.fromkeys(histogram, 0), 0, {g: [] for g in histogram}
     for way, count in plan_windows(histogram, -(-window // grain)):
@@ -141,10 +143,11 @@ def pack_pieces(pieces: DataFrame, by: list[str], window: int = WINDOW, grain: i
     lookup = spark.createDataFrame(
         list(runs.items()), "_grains int, _runs array<struct<first: long, base: long, position: int>>")
     run = F.element_at(F.filter("_runs", lambda r: r["first"] <= F.col("_rank")), -1)
-    placed = (numbered(pieces, "_grains", by, "_rank").join(F.broadcast(lookup), "_grains")
+    lengths = pieces.select("_piece", "_grains", "length", *by)
+    placed = (numbered(lengths, "_grains", by, "_rank", ties=("_piece",)).join(F.broadcast(lookup), "_grains")
               .withColumn("_run", run)
               .withColumn("sequence_id", F.col("_run.base") + F.col("_rank") - F.col("_run.first"))
               .withColumn("_position", F.col("_run.position")))
     before = Window.partitionBy("sequence_id").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
-    return (placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .drop("_grains", "_runs", "_run", "_rank", "_position"))
+    places = placed.select("_piece", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    return pieces.join(places.hint("shuffle_hash"), "_piece").drop("_piece", "_grains")

@@ -40,9 +40,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(rows: DataFrame, group: str, by: list[str], column: str) -> DataFrame:
+def numbered(rows: DataFrame, group: str, by: list[str], column: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``column``: numbers from 0 without gaps within each value of ``group``.
 
+    Rows equal in ``by`` are ordered by ``ties``.
+
     ``group`` must not be null; ``rows`` should be a written table, as it is read
     three times. Rows of a group are dealt into buckets by the hash of ``by``, numbered
     within each bucket, and shifted by the sizes of the buckets before it, so a
@@ -53,7 +55,7 @@ def numbered(rows: DataFrame, group: str, by: list[str], column: str) -> DataFra
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (dealt.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
               .select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift")))
-    within = Window.partitionBy(group, "_bucket").orderBy(*by)
+    within = Window.partitionBy(group, "_bucket").orderBy(*by, *ties)
     return (dealt.join(shifts, [group, "_bucket"])
             .withColumn(column, F.col("_shift") + F.row_number().over(within) - 1)
             .drop("_bucket", "_shift"))
