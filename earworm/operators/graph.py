@@ -20,12 +20,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
 
     A node passes its score along out-edges in proportion to weight; nodes
     without out-edges spread theirs evenly over all nodes; teleport is uniform.
-    Iterates until the L1 change drops below ``tol``. Returns node, score and
+    Iterates until the L1 change drops below ``tol``, and raises an error if
+    ``max_iter`` steps do not get there. Returns node, score and
     in_weight (total incoming edge weight).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     in_w = edges.groupBy("dst").agg(F.sum("weight").alias("in_weight"))
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
@@ -58,4 +59,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
     return ranks.join(nodes.select("node", "in_weight"), "node").select("node", "score", "in_weight")

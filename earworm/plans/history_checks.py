@@ -9,7 +9,7 @@ from earworm.functions import batch_file_name
 from earworm.operators.history import first_loaded
 from earworm.schemas import STORED_HISTORY
 from earworm.session import scratch_path
-from earworm.sinks.files import overwrite_partitions
+from earworm.sinks.files import overwrite_partitions, replace_partitions
 from earworm.sources.tables import read_history
 
 STORED_COLUMNS = [f.name for f in STORED_HISTORY.fields]
@@ -36,15 +36,17 @@ def history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def compact_history(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """History with one row per (listener_id, unique_id), the copy loaded first; partitioned by ingest_date.
 
-    Written with dynamic partition overwrite so that, pointed at the live
-    table's path, only the load days present are replaced. The result is read
-    back from what was written.
+    Written once to a fresh folder. ``output_path``, which may be the live table,
+    then takes its partitions from there: load days that held only repeats end up
+    empty, and a run that stops halfway can be repeated.
     """
-    path = output_path or scratch_path(spark, "compact_history")
+    staged = scratch_path(spark, "compact_history")
     order = ["upload_timestamp", "batch_id", "played_at", "_load_file", "_load_row"]
     compacted = first_loaded(read_history(spark, folder), order=order).select(*STORED_COLUMNS)
-    overwrite_partitions(compacted.hint("rebalance", "ingest_date"), path, ("ingest_date",))
-    return spark.read.parquet(path).select(*STORED_COLUMNS)
+    overwrite_partitions(compacted.hint("rebalance", "ingest_date"), staged, ("ingest_date",))
+    if output_path:
+        replace_partitions(spark.read.schema(compacted.schema).parquet(staged), output_path, "ingest_date")
+    return spark.read.schema(compacted.schema).parquet(output_path or staged).select(*STORED_COLUMNS)
 
 
 def track_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,22 +97,27 @@ def flatten(folder):
     return out
 
 
-def features(folder):
-    best = {}
+def feature_entries(folder):
+    """(page, position, entry) of every entry with an id."""
     for page in rows(folder, "feature_pages"):
         try:
             obj = json.loads(page["body"])
-        except ValueError:
+        except (ValueError, TypeError):
             continue
         if not isinstance(obj, dict) or not isinstance(obj.get("audio_features"), list):
             continue
         for pos, entry in enumerate(obj["audio_features"]):
-            if not entry or entry.get("id") is None:
-                continue
-            key = (page["fetched_at"], page["page_id"], -pos)
-            cur = best.get(entry["id"])
-            if cur is None or key > cur[0]:
-                best[entry["id"]] = (key, entry)
+            if entry and entry.get("id") is not None:
+                yield page, pos, entry
+
+
+def features(folder):
+    best = {}
+    for page, pos, entry in feature_entries(folder):
+        key = (page["fetched_at"], page["page_id"], -pos)
+        cur = best.get(entry["id"])
+        if cur is None or key > cur[0]:
+            best[entry["id"]] = (key, entry)
     return {tid: {f: e.get(f) for f in FEATURES} for tid, (_, e) in best.items()}
 
 

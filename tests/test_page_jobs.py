@@ -47,9 +47,11 @@ def test_flatten_features(spark, folder):
     assert _spark_rows(pages.flatten_features(spark, folder), cols) == _py_rows(want, cols)
 
 
-def test_enrich_keeps_every_play(spark, folder):
-    enriched = pages.enrich_plays_with_features(spark, folder)
-    assert enriched.count() == len(brute.flatten(folder))
+def test_enrich_plays_with_features(spark, folder):
+    feats = brute.features(folder)
+    want = [{**dict.fromkeys(brute.FEATURES), **p, **feats.get(p["track_id"], {})} for p in brute.flatten(folder)]
+    cols = ["page_id", "position", "unique_id", *brute.FEATURES]
+    assert _spark_rows(pages.enrich_plays_with_features(spark, folder), cols) == _py_rows(want, cols)
 
 
 def test_plays_after_cursor(spark, folder):
