@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.operators import cursor, flatten, ingest
-from earworm.schemas import BATCH_COLUMNS, DEFAULT_CURSOR_MS
-from earworm.session import scratch_path
+from earworm.operators import cursor, enrich, flatten, ingest
+from earworm.schemas import BATCH_COLUMNS, DEFAULT_CURSOR_MS, FEATURE_COLUMNS
+from earworm.session import checkpoint_root, scratch_path
 from earworm.sinks.files import append_history
 from earworm.sinks.landing import land_batches_csv
 from earworm.sources.pages import decode_play_pages
@@ -84,3 +84,22 @@ def replay_all_landed_pages(spark: SparkSession, folder: str, run_folder: str |
     result = spark.read.parquet(staged)
     append_history(result.withColumn("ingest_date", F.to_date("upload_timestamp")), f"{out}/history")
     return result.select(*BATCH_COLUMNS)
+
+
+def strict_enrich_batches(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Landed play batches with features from their own lookup; a batch that lacks any fails whole.
+
+    Delivers the complete batches under ``<run>/batches`` and lists the others under
+    ``<run>/failed``, with the tracks that lack features and the number of items without a track.
+    """
+    out = _run_folder(spark, run_folder, "strict")
+    checkpoint_root(spark)
+    plays = flatten.flatten_plays(read_play_pages(spark, folder))
+    judged = enrich.enrich_from_own_lookup(plays, read_feature_pages(spark, folder)).checkpoint()
+    failed = judged.where(~F.col("complete")).groupBy("page_id", "listener_id").agg(
+        F.sort_array(F.collect_set(F.when(~F.col("found"), F.col("track_id")))).alias("missing_tracks"),
+        F.count_if(F.col("track_id").isNull()).alias("items_without_track"))
+    failed.write.mode("overwrite").parquet(f"{out}/failed")
+    complete = judged.where("complete").select(*flatten.PLAY_COLUMNS, *FEATURE_COLUMNS)
+    complete.write.mode("overwrite").parquet(f"{out}/batches")
+    return spark.read.schema(complete.schema).parquet(f"{out}/batches")

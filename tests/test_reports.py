@@ -117,6 +117,25 @@ def test_replay_and_upsert_add_what_history_lacks(spark, folder):
     same(staging.upsert_staged_into_history(spark, folder).select("listener_id", "unique_id"), staged - stored)
 
 
+def test_strict_batches_are_whole_or_absent(spark, folder, tmp_path):
+    lookups, batches = {}, defaultdict(list)
+    for page, _, entry in brute.feature_entries(folder):
+        order = page["fetched_at"], page["page_id"]
+        if page["for_page_id"] not in lookups or order > lookups[page["for_page_id"]][0]:
+            lookups[page["for_page_id"]] = order, {}
+        if order == lookups[page["for_page_id"]][0]:
+            lookups[page["for_page_id"]][1].setdefault(entry["id"], entry)
+    for p in brute.flatten(folder):
+        batches[p["page_id"]].append(p)
+    whole = {i for i, plays in batches.items() if i in lookups and all(p["track_id"] in lookups[i][1] for p in plays)}
+    want = [(i, p["position"], p["unique_id"], *[lookups[i][1][p["track_id"]].get(f) for f in brute.FEATURES])
+            for i in whole for p in batches[i]]
+    got = ingest.strict_enrich_batches(spark, folder, str(tmp_path))
+    same(got.select("page_id", "position", "unique_id", *brute.FEATURES), want)
+    failed = {r.page_id for r in spark.read.parquet(f"{tmp_path}/failed").collect()}
+    assert want and failed == batches.keys() - whole
+
+
 def test_track_transition_rank(spark, sf0001):
     plays, weights = {}, Counter()
     for r in brute.rows(sf0001, "play_history"):
