@@ -53,15 +53,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def near_links(codes: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places in both arrays of unsigned 64-bit codes at most ``radius`` bits apart, strip by strip."""
-    rows, cols = [], []
+def near_stars(codes: np.ndarray, nodes: np.ndarray, others: np.ndarray, other_nodes: np.ndarray,
+               radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all nodes of two tiles whose unsigned 64-bit codes are at most ``radius`` bits apart.
+
+    Each strip of rows is reduced to one link per node before the next is compared, so tiles
+    full of near-duplicates take no more memory than others.
+    """
+    ends, least = [], []
     for at in range(0, len(codes), STRIP_ROWS):
         near = np.bitwise_count(codes[at:at + STRIP_ROWS, None] ^ others[None, :]) <= radius
         r, c = np.nonzero(near)
-        rows.append(r + at)
-        cols.append(c)
-    return np.concatenate(rows), np.concatenate(cols)
+        a, b = star_links(nodes[r + at], other_nodes[c])
+        ends.append(a)
+        least.append(b)
+    return star_links(np.concatenate(ends), np.concatenate(least))
 
 
 def linked_fingerprints(distinct: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -97,10 +103,8 @@ def linked_fingerprints(distinct: DataFrame, radius: int = RADIUS, tile_rows: in
             for one, other in zip(batch.column(0), batch.column(1)):
                 codes, others = (np.asarray(x["codes"].values).view(np.uint64) for x in (one, other))
                 nodes, other_nodes = (np.asarray(x["nodes"].values) for x in (one, other))
-                for at in range(0, len(codes), 8 * STRIP_ROWS):
-                    r, c = near_links(codes[at:at + 8 * STRIP_ROWS], others, radius)
-                    a, b = star_links(nodes[at:at + 8 * STRIP_ROWS][r], other_nodes[c])
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                a, b = near_stars(codes, nodes, others, other_nodes, radius)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return pairs.mapInArrow(compare, "a long, b long")
 
