@@ -42,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their ids and their place in windows of 2048 tokens."""
     # Fewer known words than usual: the ids are sorted beside the workers that make them.
-    pieces = packing.token_pieces(docs, tokenizer_file(), known_words=400_000)
+    # The same workers serve the other stages, so they give the encoder back after each task.
+    pieces = packing.token_pieces(docs, tokenizer_file(), known_words=400_000, keep_encoder=False)
     return packing.pack_pieces(pieces, ["doc_id", "start"])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earworm.llm.tables import numbered, saved
-from earworm.llm.tokens import KNOWN_WORDS, encoder, slices
+from earworm.llm.tokens import KNOWN_WORDS, WordEncoder, encoder, slices
 
 WINDOW = 2048
 GRAIN = 16
@@ -24,21 +24,23 @@ END_ID = 1
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID,
-                 known_words: int = KNOWN_WORDS) -> DataFrame:
+                 known_words: int = KNOWN_WORDS, keep_encoder: bool = True) -> DataFrame:
     """The token ids of every document and its end id, cut into pieces of at most one window.
 
     Returns doc_id, start (the document's ids before the piece), length, ids
     (little-endian unsigned 32-bit integers) and doc_tokens. A null text is empty:
-    its only piece holds the end id.
+    its only piece holds the end id. Python workers keep their encoder, some 250 MB with all
+    the words it knows, for later tasks; without ``keep_encoder`` it goes with each task.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
+        words = (encoder if keep_encoder else WordEncoder)(tokenizer, known_words)
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             for first, last in slices(texts):
                 out = []
-                for i, ids in enumerate(encoder(tokenizer, known_words).encode([t or "" for t in texts[first:last]]), first):
+                for i, ids in enumerate(words.encode([t or "" for t in texts[first:last]]), first):
                     ids += end
                     out += [(i, at // 4, ids[at:at + 4 * window], len(ids) // 4)
                             for at in range(0, len(ids), 4 * window)]
