@@ -58,16 +58,20 @@ def test_ingest_stream_restart_and_redelivery(spark, sf, tmp_path):
     assert ingest.appended_rows(spark, run).count() == every.count()
 
 
-def test_refresh_summary_equals_batch_summary(spark, sf, tmp_path):
-    from earworm.operators.history import summary_rows, top_tracks
-    from earworm.sources.tables import read_history
+def test_refreshed_summary_counts_stored_and_appended_plays(spark, sf, tmp_path):
     run = str(tmp_path / "run")
-    got = ingest.hourly_ingest_and_refresh(spark, sf, run_folder=run)
-    appended = ingest.appended_rows(spark, run).withColumnRenamed("batch_page_id", "batch_id")
-    everything = read_history(spark, sf).unionByName(appended, allowMissingColumns=True)
-    want = summary_rows(top_tracks(everything, 10))
-    cols = ["track_id", "times_played", "track_name"]
-    assert _rows(got, cols) == _rows(want, cols)
+    got = ingest.hourly_ingest_and_refresh(spark, sf, run_folder=run).collect()
+    stored = duckdb.sql(f"SELECT track_id, track_name, epoch_us(played_at) FROM read_parquet('{sf}/play_history.parquet')")
+    appended = ingest.appended_rows(spark, run).select("track_id", "track_name", F.unix_micros("played_at")).collect()
+    plays = {}
+    for track_id, name, played_at in [*stored.fetchall(), *appended]:
+        plays.setdefault(track_id, []).append((played_at, name))
+    assert appended
+    top = sorted(plays, key=lambda t: (-len(plays[t]), t))[:10]
+    assert {r.track_id: r.times_played for r in got} == {t: len(plays[t]) for t in top}
+    for r in got:
+        first = min(played_at for played_at, _ in plays[r.track_id])
+        assert (first, r.track_name) in plays[r.track_id]
 
 
 def _distinct_plays(folder):
