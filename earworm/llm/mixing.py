@@ -1,9 +1,11 @@
 """Mixing sources to target weights with whole blocks of words, dealt by the Sainte-Lague method.
 
-Every source has a target number of words. All targets are divided into equal blocks, and
-each block in turn goes to the source with the highest quotient of its target and the odd
-numbers, so every source gets a whole number of blocks. The blocks are dealt to the output
-shards in that order, which gives each shard the same mix. A source's documents lie in a
+Every source has a target number of words. The targets of large sources are divided into
+equal blocks, and each block in turn goes to the source with the highest quotient of its
+target and the odd numbers, so every source gets a whole number of blocks. The blocks are
+dealt to the output shards in that order, which gives each shard the same mix. A source
+with less than one such block for each shard is divided into smaller blocks of its own, so
+that it comes as near to its target as the large ones. A source's documents lie in a
 seeded random order; its blocks are cut from the start of that order, and from a
 second pass over it when the target is larger than the source.
 """
@@ -51,15 +53,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 def deal_blocks(targets: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS) -> DataFrame:
     """One row per block: the source's number, the block's place among its blocks, words and shard.
 
-    There are at most ``blocks`` blocks, whatever the size of the corpus.
+    Large sources share at most ``blocks`` blocks, whatever the size of the corpus. Sources
+    with less than ``shards`` of these get blocks of their own, fewer than twice ``shards`` each.
     """
-    words = F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / blocks))
-    total = F.round(F.sum("target").over(Window.partitionBy()) / F.col("words"))
-    chances = (targets.withColumn("words", words).withColumn("total", total)
+    every = Window.partitionBy()
+    words = F.greatest(F.lit(1), F.ceil(F.sum("target").over(every) / blocks))
+    sized = (targets.where("target > 0").withColumn("words", words)
+             .withColumn("large", F.col("target") >= shards * F.col("words")))
+    total = F.round(F.sum("target").over(every) / F.col("words"))
+    chances = (sized.where("large").withColumn("total", total)
                .withColumn("place", F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("words")) + 1))))
     turn = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("place") + 1)).desc(), "number", "place"))
-    return (chances.where("target > 0").withColumn("turn", turn).where(F.col("turn") <= F.col("total"))
-            .select("number", "place", "words", ((F.col("turn") - 1) % shards).cast("int").alias("shard")))
+    dealt = (chances.withColumn("turn", turn).where(F.col("turn") <= F.col("total"))
+             .select("number", "place", "words", ((F.col("turn") - 1) % shards).cast("int").alias("shard")))
+    count = F.greatest(F.lit(1), F.round(F.col("target") / F.col("words"))).cast("long")
+    own = (sized.where(~F.col("large"))
+           .withColumn("words", F.greatest(F.lit(1), F.floor(F.col("target") / shards)))
+           .withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+           .select("number", "place", "words", ((F.col("number") + F.col("place")) % shards).cast("int").alias("shard")))
+    return dealt.unionByName(own)
 
 
 def _part(words: Column) -> Column:

@@ -98,6 +98,16 @@ def test_mix_and_shards_cover_all_rows(spark):
     assert sorted(r.text_crc32 for r in shards) == sorted(zlib.crc32((t or "").encode()) for t in TEXTS)
 
 
+def test_small_sources_come_near_their_targets(spark):
+    targets = {0: 7.2e9, 1: 150_000.0, 2: 500.0, 3: 31.0, 4: 1.0, 5: 0.0}
+    blocks = mixing.deal_blocks(spark.createDataFrame(list(targets.items()), "number int, target double")).collect()
+    quotas = dict.fromkeys(targets, 0)
+    for b in blocks:
+        quotas[b.number] += b.words
+    assert all(abs(quotas[n] - t) <= 0.04 * t for n, t in targets.items())
+    assert len({(b.number, b.place) for b in blocks}) == len(blocks) and len({b.shard for b in blocks if b.number == 1}) == 16
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (sharding.shard_documents(docs, 4), quality.judge_documents(docs), line_dedup.drop_shared_lines(docs),
