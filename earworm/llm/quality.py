@@ -5,7 +5,8 @@ fifth of the words in repeated passages. The other limits adapt. Documents that
 the fixed rules feed one mergeable quantile sketch per metric, language and source.
 Small groups take the limits of their language's merged sketches, and small languages
 those of the whole corpus. A document is rejected when a metric lies far above the
-upper quartile of its group.
+median of its group. How far is measured by the lower half of the group alone: junk lies
+above it, so a group that is nearly half junk still has the limits of its good documents.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-# How many quartile spreads above the upper quartile a document may lie, and how
-# many documents a group needs for limits of its own.
+# How many quartile spreads above the median a document may lie, and how many
+# documents a group needs for limits of its own.
 SPREADS = 6.0
 LEAST_DOCS = 200
 # Each metric, and the least quartile spread it is taken to have, so that groups of
@@ -100,8 +101,8 @@ def learn_limits(measured: DataFrame) -> DataFrame:
                              allowMissingColumns=True))
 
     def limit(metric: str, least: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(metric, F.lit(q)) for q in (0.25, 0.75))
-        return (high + SPREADS * F.greatest(high - low, F.lit(least))).alias(metric)
+        low, middle = (F.kll_sketch_get_quantile_double(metric, F.lit(q)) for q in (0.25, 0.5))
+        return (middle + SPREADS * F.greatest(2 * (middle - low), F.lit(least))).alias(metric)
 
     return sketches.select("scope", "lang", "source", "docs", *[limit(m, least) for m, (_, least) in METRICS.items()])
 

@@ -4,6 +4,7 @@ import zlib
 from array import array
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from earworm.llm import components, embeddings, line_dedup, mixing, packing, quality, sharding, simhash, token_files
 from earworm.llm.tokens import encoder, tokenizer_file
@@ -108,6 +109,13 @@ def test_small_sources_come_near_their_targets(spark):
     assert len({(b.number, b.place) for b in blocks}) == len(blocks) and len({b.shard for b in blocks if b.number == 1}) == 16
 
 
+def test_quality_limits_hold_in_a_source_with_much_junk(spark):
+    clean = "The quick brown fox jumps over the lazy dog near our old river bank today."
+    texts = [clean.replace(" ", " ### ") if i % 5 < 2 else clean for i in range(400)]
+    docs = documents(spark, texts).withColumn("lang", F.lit("en")).withColumn("source", F.lit("s"))
+    assert all(r.kept == (r.doc_id % 5 >= 2) for r in quality.judge_documents(docs).collect())
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (sharding.shard_documents(docs, 4), quality.judge_documents(docs), line_dedup.drop_shared_lines(docs),
