@@ -3,8 +3,9 @@
 Labelled pages give every host good and bad outcomes. A suffix such as ``com`` starts
 from the rate of all pages, a registered domain from its suffix, and a host from its
 domain: each level's outcomes are added to a beta prior around the level above, whose
-weight is fitted to how much the level's members differ. A page is blocked when even the
-lower bound of its host's bad rate is high, so that hosts with few labels are let pass.
+weight is fitted to how much the level's members differ. A host without labels has the rate
+of its domain, or of the nearest level above with labels. A page is blocked when even the
+lower bound of its host's bad rate is high, so that hosts of which little is known are let pass.
 """
 
 from __future__ import annotations
@@ -62,10 +63,10 @@ def _shrink(level: DataFrame, own: str, above: DataFrame | None, parent: str | N
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """host, pages, rate and bound of every labelled host, from rows of host and bad (true or false)."""
+    """host, labelled pages, rate and bound of every host, from rows of host and bad (true, false, or null without label)."""
     parts = F.split("host", "\\.")
-    hosts = saved(outcomes.where("bad is not null").groupBy("host")
-                  .agg(F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad"))
+    hosts = saved(outcomes.groupBy("host")
+                  .agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
                   .withColumn("suffix", F.element_at(parts, -1))
                   .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".")),
                   "host-outcomes")
@@ -84,13 +85,14 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULE
 
     ``labels`` has page_id, and quality and toxic as 0 or 1; a page is bad when it is toxic
     or of no quality, and unlabelled when both are null. The longest fitting rule decides,
-    else the host's reputation; hosts without labels are allowed. Null urls and urls
-    without ``://`` have an empty host and path. Repeated pages are judged one by one.
+    else the host's reputation, which hosts without labels take from their domain, its suffix
+    or all pages. Null urls and urls without ``://`` have an empty host and path. Repeated
+    pages are judged one by one.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     bad = F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False))
     known = F.coalesce("quality", "toxic").isNotNull()
-    outcomes = parsed.join(labels.where(known).select("page_id", bad.alias("bad")), "page_id")
+    outcomes = parsed.join(labels.where(known).select("page_id", bad.alias("bad")), "page_id", "left")
     reputation = saved(host_reputation(outcomes), "host-reputation").select("host", "rate", "bound")
     rule = matching_rule(rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()])

@@ -6,7 +6,7 @@ from array import array
 import numpy as np
 from pyspark.sql import functions as F
 
-from earworm.llm import components, embeddings, line_dedup, mixing, packing, quality, sharding, simhash, token_files
+from earworm.llm import components, embeddings, line_dedup, mixing, packing, quality, sharding, simhash, token_files, url_filter
 from earworm.llm.tokens import encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size string"
@@ -116,6 +116,16 @@ def test_quality_limits_hold_in_a_source_with_much_junk(spark):
     assert all(r.kept == (r.doc_id % 5 >= 2) for r in quality.judge_documents(docs).collect())
 
 
+def test_unlabelled_hosts_are_judged_by_their_domain(spark):
+    hosts = [f"h{i % 20}.bad.org" for i in range(400)] + [f"h{i % 20}.good.org" for i in range(400)]
+    hosts += ["new.bad.org", "new.good.org", "new.other.org", "new.else.com"]
+    pages = spark.createDataFrame([(i, f"https://{h}/p") for i, h in enumerate(hosts)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i >= 400), 0) for i in range(800)], "page_id long, quality int, toxic int")
+    got = {r.host: r.verdict for r in url_filter.judge_urls(pages, labels, rules={"none.net/": "block"}).collect()}
+    assert [got[h] for h in hosts[-4:]] == ["block", "allow", "allow", "allow"]
+    assert got["h1.bad.org"] == "block" and got["h1.good.org"] == "allow" and len(got) == 44
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (sharding.shard_documents(docs, 4), quality.judge_documents(docs), line_dedup.drop_shared_lines(docs),
