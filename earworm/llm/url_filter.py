@@ -17,6 +17,13 @@ from earworm.llm.tables import saved
 
 # Hosts and path starts, longest match first: a rule holds for the host and all below it.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Suffixes of more than one label under which anyone can register a domain.
+SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "ar": "com", "au": "com net org edu gov id", "br": "com net org gov", "cn": "com net org gov edu", "hk": "com org",
+    "id": "co or ac go", "il": "co org ac", "in": "co net org ac gov", "jp": "co ne or ac go", "kr": "co or ac go",
+    "mx": "com org gob", "my": "com org", "nz": "co net org ac govt", "sg": "com org edu", "th": "co ac go",
+    "tr": "com org edu gov", "tw": "com org edu", "ua": "com org", "uk": "co org me ltd plc net ac gov sch",
+    "za": "co org ac gov"}.items() for kind in kinds.split())
 BLOCK_ABOVE = 0.5
 BOUND_WIDTH = 1.64
 LEAST_WEIGHT, MOST_WEIGHT = 2.0, 1000.0
@@ -62,17 +69,31 @@ def _shrink(level: DataFrame, own: str, above: DataFrame | None, parent: str | N
                          ((F.col("prior") * weight + F.col("bad")) / (F.col("pages") + weight)).alias("rate"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """host, labelled pages, rate and bound of every host, from rows of host and bad (true, false, or null without label)."""
+def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
+    """host, labelled pages, rate and bound of every host, from rows of host and bad (true, false, or null without label).
+
+    A host's suffix is the longest of ``suffixes`` that it ends with, else its last label;
+    its registered domain has one label more.
+    """
     parts = F.split("host", "\\.")
+
+    def last(labels: int) -> Column:
+        return F.array_join(F.slice(parts, F.greatest(F.size(parts) - labels + 1, F.lit(1)), labels), ".")
+
+    by_labels: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_labels.setdefault(suffix.count(".") + 1, []).append(suffix)
+    fits = [(n, last(n).isin(by_labels[n])) for n in sorted(by_labels, reverse=True)]
+
+    def level(more: int) -> Column:
+        return F.coalesce(*[F.when(fit, last(n + more)) for n, fit in fits], last(1 + more))
+
     hosts = saved(outcomes.groupBy("host")
                   .agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
-                  .withColumn("suffix", F.element_at(parts, -1))
-                  .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".")),
-                  "host-outcomes")
+                  .withColumn("suffix", level(0)).withColumn("domain", level(1)), "host-outcomes")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    suffixes = _shrink(hosts.groupBy("suffix").agg(*sums), "suffix", None, None)
-    domains = _shrink(hosts.groupBy("domain", "suffix").agg(*sums), "domain", suffixes, "suffix")
+    tops = _shrink(hosts.groupBy("suffix").agg(*sums), "suffix", None, None)
+    domains = _shrink(hosts.groupBy("domain", "suffix").agg(*sums), "domain", tops, "suffix")
     shrunk = _shrink(hosts, "host", domains, "domain")
     rate, behind = F.col("rate"), F.col("pages") + F.col("prior_weight")
     return shrunk.select("host", "pages", "rate",
@@ -80,7 +101,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULES,
-               block_above: float = BLOCK_ABOVE) -> DataFrame:
+               block_above: float = BLOCK_ABOVE, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """page_id, host, path, rule, verdict, rate and bound of every page.
 
     ``labels`` has page_id, and quality and toxic as 0 or 1; a page is bad when it is toxic
@@ -93,7 +114,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULE
     bad = F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False))
     known = F.coalesce("quality", "toxic").isNotNull()
     outcomes = parsed.join(labels.where(known).select("page_id", bad.alias("bad")), "page_id", "left")
-    reputation = saved(host_reputation(outcomes), "host-reputation").select("host", "rate", "bound")
+    reputation = saved(host_reputation(outcomes, suffixes), "host-reputation").select("host", "rate", "bound")
     rule = matching_rule(rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()])
     by_host = F.when(F.col("bound") > block_above, F.lit("block")).otherwise(F.lit("allow"))

@@ -126,6 +126,13 @@ def test_unlabelled_hosts_are_judged_by_their_domain(spark):
     assert got["h1.bad.org"] == "block" and got["h1.good.org"] == "allow" and len(got) == 44
 
 
+def test_sites_under_a_shared_suffix_are_judged_apart(spark):
+    rows = [(f"h{i % 20}.{site}.co.uk", site == "bad") for site in ("bad", "good") for i in range(200)]
+    rows += [("new.bad.co.uk", None), ("new.good.co.uk", None)]
+    got = {r.host: r.rate for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    assert got["new.bad.co.uk"] > 0.9 and got["new.good.co.uk"] < 0.1
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (sharding.shard_documents(docs, 4), quality.judge_documents(docs), line_dedup.drop_shared_lines(docs),
