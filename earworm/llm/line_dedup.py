@@ -3,8 +3,9 @@
 Each batch of documents adds one run: its distinct line hashes in order, with the
 number of documents and the largest doc_id that hold each. When a level holds
 several runs they are merged into one run of the next level, so a growing corpus is
-read against few runs. A batch is cleaned by a merge join of its own hashes with the
-runs: what they hold in enough documents goes, except in the last document that has it.
+read against few runs. When all batches are added, the runs are summed up and joined once
+with the hashes of all documents: what they hold in enough documents goes, except in the
+last document that has it. A batch cannot be cleaned earlier, as later ones add to the counts.
 """
 
 from __future__ import annotations
