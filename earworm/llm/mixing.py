@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earworm.llm.tables import BUCKET_ROWS, LEAST_BUCKETS, saved
+from earworm.llm.tables import BUCKET_ROWS, LEAST_BUCKETS, row_key, saved
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -117,8 +117,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, seed: int = SEED) -> DataFrame:
-    """The mix as whole documents: every row of ``docs`` none, one or two times, with the columns it came with."""
-    copies = mix_sources(docs, weights, share, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
-    return (rows.join(copies.where("copies > 0"), "doc_id")
+    """The mix as whole documents: every row of ``docs`` none, one or two times, with the columns it came with.
+
+    Rows are told apart by doc_id and text together, so those without a doc_id are drawn like others.
+    """
+    keyed = docs.select(row_key().alias("doc_id"), "source", "text")
+    copies = mix_sources(keyed, weights, share, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(row_key().alias("_row"), F.struct(*docs.columns).alias("doc"))
+    return (rows.join(copies.where("copies > 0").withColumnRenamed("doc_id", "_row"), "_row")
             .select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("doc.*"))

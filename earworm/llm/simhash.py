@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earworm.llm.components import smallest_linked, star_links
-from earworm.llm.tables import saved
+from earworm.llm.tables import row_key, saved
 from earworm.llm.tiles import meetings
 
 SHINGLE_WORDS = 3
@@ -43,14 +43,14 @@ def fingerprint_of(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint, a long, of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: str) -> DataFrame:
+    """doc_id, the columns ``more``, and fingerprint, a long, of every document."""
     @F.pandas_udf("long")
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", *more, fingerprint("text").alias("fingerprint"))
 
 
 def near_stars(codes: np.ndarray, nodes: np.ndarray, others: np.ndarray, other_nodes: np.ndarray,
@@ -117,15 +117,26 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     fingerprint zero. Rows that share a doc_id are linked by it only if their texts are alike.
     """
     marks = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    return _grouped(marks, "doc_id", radius).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(marks: DataFrame, key: str, radius: int) -> DataFrame:
+    """``marks``, a written table with fingerprint, and component_id, the smallest ``key`` of each row's group."""
+    distinct = saved(marks.groupBy("fingerprint").agg(F.min(key).alias("node")), "distinct-fingerprints")
     joined = smallest_linked(linked_fingerprints(distinct, radius))
     groups = (distinct.join(joined, "node", "left")
               .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return marks.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marks.join(groups, "fingerprint")
 
 
 def keep_first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays."""
-    groups = group_near_duplicates(docs, shingle_words, radius)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
+
+    Rows are told apart by doc_id and text together, so different texts under one doc_id, or
+    under none, all stay. A row without doc_id stays only if its whole group has none.
+    """
+    keyed = docs.withColumn("_row", row_key())
+    marks = saved(fingerprints(keyed, shingle_words, "_row"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = _grouped(marks, "_row", radius).groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import earworm
@@ -40,6 +40,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A long that tells documents apart by doc_id and text, also where doc_id is null or repeated."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def numbered(rows: DataFrame, group: str, by: list[str], column: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``column``: numbers from 0 without gaps within each value of ``group``.
 

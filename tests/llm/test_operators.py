@@ -133,6 +133,16 @@ def test_sites_under_a_shared_suffix_are_judged_apart(spark):
     assert got["new.bad.co.uk"] > 0.9 and got["new.good.co.uk"] < 0.1
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in ("ash", "elm", "fir", "oak", "yew")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]), (None, texts[4]), (8, texts[4])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "other") for i, t in rows], SCHEMA)
+    kept = simhash.keep_first_of_group(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(rows[:5]) and kept.count() == 5
+    assert {r.text for r in mixing.mix_documents(kept, share=2.0).collect()} == set(texts)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (sharding.shard_documents(docs, 4), quality.judge_documents(docs), line_dedup.drop_shared_lines(docs),
