@@ -3,14 +3,13 @@
 A byte-level BPE tokenizer cuts a text into words before it merges bytes, and a
 space that stands between a word and another always starts a new word. So the
 ids of a text are the ids of its space-separated parts in a row, and each part
-needs the tokenizer once. Texts with longer runs of white space around a space
-go to the tokenizer whole.
+needs the tokenizer once. Texts with more white space after a space go to the
+tokenizer whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import string
 from array import array
 from functools import lru_cache
@@ -23,9 +22,7 @@ BATCH_CHARS = 1_000_000
 # themselves, the others by the characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-
-# White space on both sides of a space, or before a space that ends the text.
-RUN_OF_SPACES = re.compile(r"\s (?:\s|\Z)")
+SPACE = chr(SPELLING[ord(" ")])
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -33,6 +30,57 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class UnusualSpaces(Exception):
+    """White space before or after a space: only the whole text gives its ids."""
+
+
+class KnownWords(dict):
+    """The ids of words that follow a space; a word is encoded when it is first looked up.
+
+    Only words seen since the last renewal stay at the next one, so common words are encoded once.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        self.line = self.encoded("\n")
+
+    def renew(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
+    def encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def letters(self, text: str) -> bytes:
+        """Letters, with or without a space before them, are merged as one, so the merges alone give their ids."""
+        spelled = text.replace(" ", SPACE) if text.isascii() else text.encode().decode("latin-1").translate(SPELLING)
+        return array("I", [t.id for t in self.merge(spelled)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            # Letters, the marks after them, and a single line end are apart to the tokenizer.
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha():
+                marks = word[len(stem):]
+                if marks not in self.marks:
+                    self.marks[marks] = self.encoded(marks)
+                ids = self[stem] + self.marks[marks] if marks else self.letters(" " + word)
+            elif not word or word[0].isspace():
+                raise UnusualSpaces
+            else:
+                head, _, tail = word.partition("\n")
+                alone = tail.isalpha() and not head[-1].isspace()
+                ids = self[head] + self.line + self.letters(tail) if alone else self.encoded(" " + word)
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -42,49 +90,22 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known = KnownWords(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [[t] if RUN_OF_SPACES.search(t) or any(s in t for s in self.special) else t.split(" ")
-                 for t in texts]
-        starts = self._ids([p[0] for p in parts])
-        words: set[str] = set()
-        for p in parts:
-            words.update(p[1:])
-        if len(self.known) > self.known_words:
-            self.known = {}
-        self.learn(words - self.known.keys())
-        known = self.known.__getitem__
-        found = [s + b"".join(map(known, p[1:])) for s, p in zip(starts, parts)]
-        for w in words:
-            if len(w) > LONGEST_KNOWN:
-                self.known.pop(w, None)
-                self.known.pop(w.rstrip(string.punctuation), None)
-        return found
-
-    def learn(self, words: set[str]) -> None:
-        """Encodes new words; letters and the marks after them are words of their own to the tokenizer."""
-        cut = {w: stem for w in words if (stem := w.rstrip(string.punctuation)).isalpha()}
-        marks = list({w[len(stem):] for w, stem in cut.items()} - self.marks.keys())
-        self.marks.update(zip(marks, self._ids(marks)))
-        other = list(words - cut.keys() - self.known.keys())
-        self.known.update(zip(other, self._ids([" " + w for w in other])))
-        merge, known, marks, space = self.model.tokenize, self.known, self.marks, chr(SPELLING[ord(" ")])
-        for w, stem in cut.items():
-            # A word of letters is one unit, so the merges alone give its ids.
-            ids = known.get(stem)
-            if ids is None:
-                spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(SPELLING)
-                ids = known[stem] = array("I", [t.id for t in merge(space + spelled)]).tobytes()
-            if len(stem) < len(w):
-                known[w] = ids + marks[w[len(stem):]]
+        if 2 * len(self.known) > self.known_words:
+            self.known.renew()
+        return [self.ids(text) for text in texts]
+
+    def ids(self, text: str) -> bytes:
+        if not any(s in text for s in self.special):
+            first, *words = text.split(" ")
+            try:
+                return self.known.encoded(first) + b"".join(map(self.known.__getitem__, words))
+            except UnusualSpaces:
+                pass
+        return self.known.encoded(text)
 
 
 @lru_cache(maxsize=2)
@@ -93,12 +114,12 @@ def encoder(path: str, known_words: int = KNOWN_WORDS) -> WordEncoder:
     return WordEncoder(path, known_words)
 
 
-def slices(texts: list[str | None]) -> list[tuple[int, int]]:
-    """Ranges of rows that hold about BATCH_CHARS characters, or one long text."""
+def slices(texts: list[str | None], most: int = BATCH_CHARS) -> list[tuple[int, int]]:
+    """Ranges of rows that hold about ``most`` characters, or one long text."""
     found, first, chars = [], 0, 0
     for i, text in enumerate(texts):
         n = len(text or "")
-        if i > first and chars + n > BATCH_CHARS:
+        if i > first and chars + n > most:
             found.append((first, i))
             first, chars = i, 0
         chars += n
