@@ -6,10 +6,10 @@ other tables, and returns one row per input row or piece, with checksums in plac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.llm import embeddings, line_dedup, mixing, packing, quality, repeats, sharding, simhash, token_files
+from earworm.llm import embeddings, line_dedup, mixing, packing, phrases, quality, repeats, secrets, sharding, simhash, token_files
 from earworm.llm.tables import input_table
 from earworm.llm.tokens import tokenizer_file
 from earworm.session import scratch_path
@@ -73,3 +73,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, its source's target, and the words that the mix takes from it."""
     return mixing.mix_sources(input_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "shard")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the secrets of each fixed pattern, a digest of those, and all secrets as kind:start:end."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    patterned = F.filter("secrets", lambda s: s["kind"] != "random")
+    return secrets.find_secrets(input_table(spark, folder, "documents")).select(
+        "doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"), of_kind("hex").alias("n_hex"),
+        F.sha2(listed(patterned).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(input_table(spark, folder, "documents"))
