@@ -21,15 +21,20 @@ PLAY_COLUMNS = [
 
 
 def flatten_plays(play_pages: DataFrame, keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
-    """One row per item of every ok play page, redelivered copies included.
+    """One row per item of every ok play page; see ``flatten_decoded``."""
+    return flatten_decoded(decode_play_pages(play_pages), keep)
+
+
+def flatten_decoded(decoded: DataFrame, keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+    """One row per item of every ok page that ``decode_play_pages`` decoded, redelivered copies included.
 
     ``position`` is the 0-based index in ``items``. Strings are kept byte for
     byte; ``played_at`` parses the raw text as UTC; ``unique_id`` is built from
     the raw text. An item whose track is null gives null track fields. Columns
     named in ``keep`` (for example ``fetched_at``) are carried along.
     """
-    decoded = decode_play_pages(play_pages).where(F.col("kind") == "ok")
-    extra = [c for c in keep if c in play_pages.columns]
+    decoded = decoded.where(F.col("kind") == "ok")
+    extra = [c for c in keep if c in decoded.columns]
     exploded = decoded.select("page_id", "listener_id", *extra,
                               F.posexplode("items").alias("position", "item"))
     track = F.col("item.track")

@@ -91,6 +91,22 @@ def top_tracks(history: DataFrame, k: int = 10, counts_source: DataFrame | None
             .select("rank", "track_id", "times_played", *[F.col("a")[c].alias(c) for c in TRACK_ATTRIBUTES]))
 
 
+def count_parts(history: DataFrame) -> DataFrame:
+    """Per track its rows and its earliest row, in a form that parts of history can be added up in."""
+    for name, kind in (("_load_file", "string"), ("_load_row", "long")):
+        if name not in history.columns:
+            history = history.withColumn(name, F.lit(None).cast(kind))
+    return history.groupBy("track_id").agg(F.count(F.lit(1)).alias("times_played"),
+                                           F.min(_earliest_struct(EARLIEST_ROW_ORDER + TRACK_ATTRIBUTES)).alias("earliest"))
+
+
+def top_of_parts(parts: DataFrame, k: int = 10) -> DataFrame:
+    """The summary of the ``k`` most played tracks from the ``count_parts`` of all parts of history."""
+    counts = parts.groupBy("track_id").agg(F.sum("times_played").alias("times_played"), F.min("earliest").alias("earliest"))
+    top = counts.orderBy(F.desc("times_played"), "track_id").limit(k)
+    return top.select("track_id", "times_played", *[F.col("earliest")[c].alias(c) for c in TRACK_ATTRIBUTES])
+
+
 def summary_rows(top: DataFrame) -> DataFrame:
     """The summary table's columns (no rank)."""
     return top.select("track_id", "times_played", *TRACK_ATTRIBUTES)

@@ -5,7 +5,7 @@ items, apply the per-listener cursor, keep one copy per play, split off rows
 missing a required value, join audio features, then land CSV per batch and/or
 append to history. Outputs go under a run folder (given, or fresh under the
 session's checkpoint root): ``batches/`` (Parquet, the result), ``landing/``
-(CSV per batch), ``quarantine/`` and ``page_kinds/``.
+(CSV per batch), ``decoded/``, ``quarantine/`` and ``page_kinds/``.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from earworm.operators import cursor, enrich, flatten, ingest
 from earworm.schemas import BATCH_COLUMNS, DEFAULT_CURSOR_MS, FEATURE_COLUMNS
 from earworm.session import checkpoint_root, scratch_path
-from earworm.sinks.files import append_history
-from earworm.sinks.landing import land_batches_csv
+from earworm.sinks.files import append_history, written_once
+from earworm.sinks.landing import batch_files, land_files
 from earworm.sources.pages import decode_play_pages
 from earworm.sources.tables import read_feature_pages, read_history, read_play_pages, stored_plays
 
@@ -26,7 +26,12 @@ def _run_folder(spark: SparkSession, run_folder: str | None, name: str) -> str:
     return (run_folder or scratch_path(spark, name)).rstrip("/")
 
 
-def new_batches(play_pages: DataFrame, feature_pages: DataFrame, history: DataFrame,
+def decoded_pages(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Every landed play response, parsed once into ``<out>/decoded`` for all that follows."""
+    return written_once(decode_play_pages(read_play_pages(spark, folder)).drop("body"), f"{out}/decoded")
+
+
+def new_batches(decoded: DataFrame, feature_pages: DataFrame, history: DataFrame,
                 use_cursor: bool = True, default_ms: int = DEFAULT_CURSOR_MS) -> tuple[DataFrame, DataFrame]:
     """Typed, enriched batch rows of plays history does not hold, and the quarantined rest.
 
@@ -35,7 +40,7 @@ def new_batches(play_pages: DataFrame, feature_pages: DataFrame, history: DataFr
     history is kept (a replay that accepts late plays).
     """
     # Incomplete plays leave first: a missing time or id must not drop them at the cursor or as copies.
-    plays, bad = ingest.split_quarantine(ingest.landed_plays(flatten.flatten_plays(play_pages)))
+    plays, bad = ingest.split_quarantine(ingest.landed_plays(flatten.flatten_decoded(decoded)))
     if use_cursor:
         plays = cursor.with_cursor(plays, history, default_ms).where(F.col("played_at") > F.col("cursor_at"))
     plays = ingest.first_copy_per_play(plays)
@@ -55,14 +60,13 @@ def fetch_and_enrich_batches(spark: SparkSession, folder: str, run_folder: str |
     folders, the quarantined rows and the page counts per kind.
     """
     out = _run_folder(spark, run_folder, "fetch")
-    pages = read_play_pages(spark, folder)
+    pages = decoded_pages(spark, folder, out)
     batches, bad = new_batches(pages, read_feature_pages(spark, folder), read_history(spark, folder),
                                use_cursor=True, default_ms=default_ms)
-    ingest.page_kind_counts(decode_play_pages(pages)).write.mode("overwrite").parquet(f"{out}/page_kinds")
+    ingest.page_kind_counts(pages).write.mode("overwrite").parquet(f"{out}/page_kinds")
     bad.drop("has_track").write.mode("overwrite").parquet(f"{out}/quarantine")
-    batches.write.mode("overwrite").parquet(f"{out}/batches")
-    result = spark.read.parquet(f"{out}/batches")
-    land_batches_csv(result, f"{out}/landing")
+    result = written_once(batches, f"{out}/batches")
+    land_files(batch_files(result), f"{out}/landing").write.mode("overwrite").parquet(f"{out}/landed_files")
     return result.select(*BATCH_COLUMNS)
 
 
@@ -76,12 +80,10 @@ def replay_all_landed_pages(spark: SparkSession, folder: str, run_folder: str |
     """
     out = _run_folder(spark, run_folder, "replay")
     history = stored_plays(spark, folder, [*(history_paths or []), f"{out}/history"])
-    batches, bad = new_batches(read_play_pages(spark, folder), read_feature_pages(spark, folder),
+    batches, bad = new_batches(decoded_pages(spark, folder, out), read_feature_pages(spark, folder),
                                history, use_cursor=False)
     bad.drop("has_track").write.mode("overwrite").parquet(f"{out}/quarantine")
-    staged = f"{out}/new_rows"
-    batches.write.mode("overwrite").parquet(staged)
-    result = spark.read.parquet(staged)
+    result = written_once(batches, f"{out}/new_rows")
     append_history(result.withColumn("ingest_date", F.to_date("upload_timestamp")), f"{out}/history")
     return result.select(*BATCH_COLUMNS)
 

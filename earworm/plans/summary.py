@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.operators import history as ops
-from earworm.session import scratch_path
+from earworm.session import path_exists, scratch_path
 from earworm.sinks.files import overwrite_table
 from earworm.sources.tables import read_history, read_table
 
@@ -68,13 +68,14 @@ def write_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def refresh_top_tracks_summary(spark: SparkSession, folder: str, summary_path: str | None = None,
-                               k: int = 10, fmt: str = "parquet") -> DataFrame:
+                               k: int = 10, fmt: str = "parquet", loaded: DataFrame | None = None) -> DataFrame:
     """Recompute the all-time top ten from history and replace the summary table.
 
-    The summary is written to ``summary_path`` (a fresh folder under the
+    ``loaded`` holds what the load before this one added: if that is nothing, an existing
+    summary stays as it is. The summary is written to ``summary_path`` (a fresh folder under the
     checkpoint root when not given) and read back.
     """
     path = summary_path or scratch_path(spark, "summary")
-    summary = ops.summary_rows(ops.top_tracks(read_history(spark, folder), k))
-    write_summary(summary, path, fmt)
+    if loaded is None or not path_exists(spark, path) or not loaded.isEmpty():
+        write_summary(ops.summary_rows(ops.top_tracks(read_history(spark, folder), k)), path, fmt)
     return spark.read.format(fmt).load(path)

@@ -13,6 +13,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that several outputs share one computation."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_history(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> None:
     """Append rows to a history table partitioned by load day."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)

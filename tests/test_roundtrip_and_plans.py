@@ -1,37 +1,55 @@
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from earworm.functions import batch_file_name, dated_path
 from earworm.plans import ingest, summary
 from earworm.schemas import HISTORY, HISTORY_COLUMNS
-from earworm.sinks.landing import CSV_WRITE_OPTIONS
+from earworm.sinks.landing import CSV_WRITE_OPTIONS, batch_files
 from tests.oracle import normalise
 
 
 def test_landed_csv_round_trip_keeps_values(spark, sf0001, tmp_path):
     run = str(tmp_path / "run")
     batches = ingest.fetch_and_enrich_batches(spark, sf0001, run_folder=run)
-    options = {k: v for k, v in CSV_WRITE_OPTIONS.items() if k not in ("emptyValue",)}
-    back = (spark.read.schema(HISTORY).options(**options).option("multiLine", "true")
+    back = (spark.read.schema(HISTORY).options(**CSV_WRITE_OPTIONS).option("header", "true").option("multiLine", "true")
             .option("recursiveFileLookup", "true").csv(f"{run}/landing"))
     # An empty artists text lands as an empty field and reads back as null, as the dialect defines.
-    want = batches.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                            if dict((f.name, f.dataType.simpleString()) for f in HISTORY.fields)[c] == "string"
-                            else F.col(c) for c in HISTORY_COLUMNS])
+    texts = {f.name for f in HISTORY.fields if f.dataType.simpleString() == "string"}
+    want = batches.select(*[F.nullif(c, F.lit("")).alias(c) if c in texts else F.col(c) for c in HISTORY_COLUMNS])
     assert normalise(tuple(r) for r in back.select(*HISTORY_COLUMNS).collect()) == normalise(
         tuple(r) for r in want.collect())
 
 
-def test_each_batch_lands_in_one_file_newest_first(spark, sf0001, tmp_path):
+def landed(root):
+    return {os.path.relpath(os.path.join(d, f), root) for d, _, fs in os.walk(root) for f in fs if not f.endswith(".crc")}
+
+
+def test_batches_land_under_their_names_and_a_second_run_leaves_one_copy(spark, sf0001, tmp_path):
     run = str(tmp_path / "run")
     batches = ingest.fetch_and_enrich_batches(spark, sf0001, run_folder=run)
-    parts = [os.path.join(d, f) for d, _, fs in os.walk(f"{run}/landing") for f in fs if f.startswith("part-")]
-    assert len(parts) == batches.select("batch_page_id").distinct().count()
-    for path in parts[:20]:
-        lines = open(path, encoding="utf-8").read().splitlines()
+    names = spark.createDataFrame(batches.groupBy("batch_page_id", "listener_id").agg(F.max("played_at").alias("latest")).collect()).select(
+        "listener_id", dated_path(batch_file_name(F.col("latest"))).alias("path")).distinct().collect()
+    files = landed(f"{run}/landing")
+    assert files == {f"listener={n.listener_id}/{n.path}" for n in names}
+    for path in sorted(files)[:20]:
+        lines = open(f"{run}/landing/{path}", encoding="utf-8").read().splitlines()
         assert lines[0] == ",".join(HISTORY_COLUMNS)
         stamps = [line.split(",")[3] for line in lines[1:] if line.count('"') == 0]
         assert stamps == sorted(stamps, reverse=True)
+    ingest.fetch_and_enrich_batches(spark, sf0001, run_folder=run)
+    assert landed(f"{run}/landing") == files
+
+
+def test_batches_of_one_name_share_a_file(spark, sf0001):
+    # 08:30 UTC and 09:30 UTC are both 01:30 in Los Angeles when daylight saving ends.
+    rows = ingest.fetch_and_enrich_batches(spark, sf0001).limit(1)
+    twice = [rows.withColumns({"batch_page_id": F.lit(i).cast("long"), "listener_id": F.lit(1).cast("long"), "unique_id": F.lit(f"play{i}"),
+                               "played_at": F.lit(f"2024-11-03 0{i}:30:00").cast("timestamp")}) for i in (8, 9)]
+    file, = batch_files(twice[0].unionByName(twice[1])).collect()
+    assert file.landing_path == "2024/11/03/tracks_2024-11-03_01-30.csv"
+    assert [re.findall("unique_id|play[89]", line) for line in file.content.splitlines()] == [["unique_id"], ["play9"], ["play8"]]
 
 
 def _plan(df):
