@@ -277,14 +277,37 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 RESULT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and ``number``, which tells different texts apart and puts them in order.
+
+    The number is the doc_id. Rows without one, and all texts but one of those that share a
+    doc_id, get numbers after all others. Only hashes are compared to find these rows.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    rows = docs.select("doc_id", "text", text.alias("hash"))
+    versions = rows.groupBy("doc_id", "hash").agg(F.count(F.lit(1)).alias("rows"))
+    several = versions.groupBy("doc_id").agg(F.min("hash").alias("hash"), F.count(F.lit(1)).alias("texts")).where(
+        (F.col("texts") > 1) & F.col("doc_id").isNotNull())
+    others = versions.where(F.col("doc_id").isNull()).select("doc_id", "hash").unionByName(
+        versions.join(several.select("doc_id", F.col("hash").alias("first")), "doc_id").where(F.col("hash") != F.col("first")).select("doc_id", "hash"))
+    last = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    others = saved(others.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash").select(
+        F.col("doc_id").alias("other_id"), F.col("hash").alias("other_hash"),
+        (F.monotonically_increasing_id() + last + 1).alias("other")), "texts-without-own-id")
+    return (rows.join(others, F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("hash") == F.col("other_hash")), "left")
+            .select("doc_id", "text", F.coalesce("other", "doc_id").alias("number")))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the bytes that are left) of every document.
 
     A byte goes if 100 bytes around it also start earlier: in a document with a smaller
     doc_id, or earlier in the same one. Null texts are empty, and texts under 100 bytes stay
     whole. Equal rows with one doc_id are one document, and each row keeps the same bytes.
+    Rows without doc_id, and further texts under a doc_id, come after all others.
     """
-    texts = docs.select("doc_id", "text")
+    named = numbered_texts(docs)
+    texts = named.select(F.col("number").alias("doc_id"), "text")
     pieces = texts.where(F.octet_length("text") >= LEAST_BYTES).mapInArrow(
         _find_pieces, "anchor long, piece long, doc_id long, start long, strings long, seen boolean")
     anchor = Window.partitionBy("anchor")
@@ -307,5 +330,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = met.where("copy").select("doc_id", "start", (F.col("strings") + LEAST_BYTES - 1).alias("length"))
     spans = (copies.unionByName(maximal).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "length")).alias("spans")))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return named.join(spans.withColumnRenamed("doc_id", "number"), "number", "left").select("doc_id", "text", "spans").mapInArrow(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -115,6 +115,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     Documents are linked when their fingerprints differ in at most ``radius`` bits, and
     groups are all that links reach. Texts without words, null ones included, have the
     fingerprint zero. Rows that share a doc_id are linked by it only if their texts are alike.
+    Rows without doc_id link like others; a group of nothing else has no component_id.
     """
     marks = saved(fingerprints(docs, shingle_words), "fingerprints")
     return _grouped(marks, "doc_id", radius).select("doc_id", "fingerprint", "component_id")
@@ -122,11 +123,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
 def _grouped(marks: DataFrame, key: str, radius: int) -> DataFrame:
     """``marks``, a written table with fingerprint, and component_id, the smallest ``key`` of each row's group."""
-    distinct = saved(marks.groupBy("fingerprint").agg(F.min(key).alias("node")), "distinct-fingerprints")
-    joined = smallest_linked(linked_fingerprints(distinct, radius))
-    groups = (distinct.join(joined, "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return marks.join(groups, "fingerprint")
+    distinct = saved(marks.groupBy("fingerprint").agg(F.min(key).alias("least"))
+                     .withColumn("node", F.col("fingerprint")), "distinct-fingerprints")
+    joined = smallest_linked(linked_fingerprints(distinct.select("fingerprint", "node"), radius))
+    groups = distinct.join(joined, "node", "left").select("fingerprint", "least", F.coalesce("component", "node").alias("group"))
+    least = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    return marks.join(groups.join(least, "group").select("fingerprint", "component_id"), "fingerprint")
 
 
 def keep_first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

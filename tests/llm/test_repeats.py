@@ -75,3 +75,13 @@ def test_repeated_rows_keep_their_text_and_empty_tables_work(spark):
     text = "".join(random.Random(1).choices("abcdefg ", k=400))
     assert [r[2] for r in run(spark, [(1, text, None), (1, text, None), (2, text, None)])] == [0, 0, 400]
     assert run(spark, []) == []
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_own_text(spark):
+    texts = made_up_texts(11, 60)
+    rows = [(None if i % 7 == 0 else i // 2, text) for i, text in texts.items()]
+    result = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes) for r in result) == sorted((str(i), len((t or "").encode())) for i, t in rows)
+    # Whatever their order, one copy of every 100-byte string stays at its first place; a lone text loses only its own repeats.
+    alone = repeats.remove_repeats(spark.createDataFrame([(None, texts[3]), (None, texts[3])], "doc_id long, text string")).collect()
+    assert {bytes(r.kept) for r in alone} == {brute_force({0: texts[3]})[0][3]}
