@@ -264,15 +264,18 @@ def tempo_histogram(spark: SparkSession, folder: str, width: float = 10.0) -> Da
     )
 
 
-def listening_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per listener: a new one starts after more than ``gap_minutes`` of silence."""
-    plays = plays_of(spark, folder)
+def session_plays(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``plays`` with their session_no; a new session starts after more than ``gap_minutes`` of silence."""
     seq = with_neighbours(plays, carry=("played_at",))
     gap_us = gap_minutes * 60 * 1_000_000
     starts = ~F.col("has_prev") | (
         (F.unix_micros("played_at") - F.unix_micros("prev_played_at")) > F.lit(gap_us))
-    numbered = running_count(seq.withColumn("_start", starts), "_start", "session_no")
-    return numbered.groupBy("listener_id", "session_no").agg(
+    return running_count(seq.withColumn("_start", starts), "_start", "session_no")
+
+
+def listening_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per listener: start, end, plays, distinct tracks and minutes."""
+    return session_plays(plays_of(spark, folder), gap_minutes).groupBy("listener_id", "session_no").agg(
         F.min("played_at").alias("session_start"),
         F.max("played_at").alias("session_end"),
         F.count(F.lit(1)).alias("plays"),

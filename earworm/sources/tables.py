@@ -38,6 +38,12 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
                      F.col("_metadata.row_index").alias("_load_row"))
 
 
+def history_view(spark: SparkSession, folder: str, name: str = "play_history") -> str:
+    """Exposes stored history to SQL as the temporary view ``name``, which is returned."""
+    read_table(spark, folder, "play_history").createOrReplaceTempView(name)
+    return name
+
+
 def stored_plays(spark: SparkSession, folder: str, added: list[str]) -> DataFrame:
     """listener_id and unique_id of every play in history and in those of the ``added`` tables that exist."""
     keys = ["listener_id", "unique_id"]
