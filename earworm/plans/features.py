@@ -1,4 +1,4 @@
-"""Jobs over audio features: how soon they land, and filling them into stored history."""
+"""Jobs over audio features: how soon they land, filling them into history, and tracks that sound alike."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from earworm.operators.asof import medians, with_next_event
 from earworm.operators.flatten import feature_entries, flatten_features, flatten_plays
+from earworm.operators.neighbours import nearest_neighbours
 from earworm.schemas import FEATURE_COLUMNS, STORED_HISTORY
 from earworm.session import scratch_path
 from earworm.sinks.files import overwrite_partitions, written_once
 from earworm.sources.tables import read_feature_pages, read_play_pages, read_table
 
+# Measures from 0 to 1 that describe how a track sounds.
+CHARACTER = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness", "valence"]
 FILLED_COLUMNS = [*STORED_HISTORY.names, "feature_source"]
 
 
@@ -69,3 +72,10 @@ def backfill_history_features(spark: SparkSession, folder: str, table: str | Non
             overwrite_partitions(result.where(F.col("ingest_date").isin(days)).drop("feature_source").hint("rebalance", "ingest_date"),
                                  table, ("ingest_date",))
     return result
+
+
+def similar_tracks_by_features(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` tracks nearest to each in audio character; tracks that lack one of the measures are left out."""
+    character = F.array(*[F.col(c) + 0.0 for c in CHARACTER])
+    tracks = flatten_features(read_feature_pages(spark, folder)).dropna(subset=CHARACTER)
+    return nearest_neighbours(tracks.select(F.col("track_id").alias("id"), character.alias("point")), k).withColumnRenamed("id", "track_id")
