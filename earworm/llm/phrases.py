@@ -164,12 +164,25 @@ def dealt_suffixes(numbered: DataFrame, frequent: np.ndarray, totals: np.ndarray
                 order = order[lead[order] > 0]
                 cuts = np.flatnonzero(np.diff(group[order])) + 1
                 parts = [p for p in np.split(order, cuts) if p.size]
+                packed = [pack_suffixes(rows[:, p], weights[p]) for p in parts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(group[p[0]]) for p in parts], pa.int64()), pa.array([int(lead[p[0]]) for p in parts], pa.int32()),
-                     pa.array([zstandard.compress(np.vstack([rows[:, p], weights[p]]).tobytes(), 1) for p in parts], pa.binary())],
-                    ["group", "lead", "suffixes"])
+                     *(pa.array(column, pa.binary()) for column in ([p[0] for p in packed], [p[1] for p in packed]))],
+                    ["group", "lead", "keys", "suffixes"])
 
-    return numbered.select("words.key", "at").mapInArrow(deal, "group long, lead int, suffixes binary")
+    return numbered.select("words.key", "at").mapInArrow(deal, "group long, lead int, keys binary, suffixes binary")
+
+
+def pack_suffixes(rows: np.ndarray, weights: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct words, and the suffixes as places in that list with their weights, which takes half the room."""
+    keys, places = np.unique(rows, return_inverse=True)
+    return keys.tobytes(), zstandard.compress(np.vstack([places.reshape(rows.shape), weights]).astype(np.uint32).tobytes(), 1)
+
+
+def unpack_suffixes(keys: bytes, suffixes: bytes) -> np.ndarray:
+    """One row per depth, and the weights as the last."""
+    packed = np.frombuffer(zstandard.decompress(suffixes), np.uint32).reshape(LONGEST + 1, -1)
+    return np.vstack([np.frombuffer(keys, np.int64)[packed[:-1]], packed[-1:].astype(np.int64)])
 
 
 def sort_suffixes(rows: np.ndarray, weights: np.ndarray, least: int, lead: int = 2) -> Iterator[tuple[list[int], int]]:
@@ -197,8 +210,8 @@ def sort_suffixes(rows: np.ndarray, weights: np.ndarray, least: int, lead: int =
 def phrase_counts(dealt: DataFrame, least: int) -> DataFrame:
     """``keys`` of the words and ``count`` of every phrase that occurs ``least`` times."""
     def count(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(zstandard.decompress(p.as_buffer()), np.int64).reshape(LONGEST + 1, -1) for p in group["suffixes"]]
-        table = np.concatenate(parts, axis=1)
+        parts = zip(group["keys"].to_pylist(), group["suffixes"].to_pylist())
+        table = np.concatenate([unpack_suffixes(*part) for part in parts], axis=1)
         found = [*sort_suffixes(table[:-1], table[-1], least, group["lead"][0].as_py())]
         return pa.table([pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.int64())],
                         names=["keys", "count"])
