@@ -71,7 +71,7 @@ def test_incomplete_plays_are_all_quarantined(spark):
     features = spark.createDataFrame([], "page_id long, for_page_id long, listener_id long, fetched_at timestamp, body string")
     history = spark.createDataFrame([], "listener_id long, unique_id string, played_at timestamp")
     for use_cursor in (True, False):
-        good, bad = new_batches(pages, features, history, use_cursor)
+        good, bad = new_batches(decode_play_pages(pages), features, history, use_cursor)
         assert (good.count(), bad.count()) == (1, 9)
 
 
