@@ -9,8 +9,10 @@ is the count of a phrase. Parts with fewer suffixes than a phrase needs are left
 Three things keep the work small and even:
 
 * Texts become numbers once, slice by slice, and are written. Words too rare for any phrase
-  cut the suffixes; which they are is kept in a bit table of fixed size, where chance
-  neighbours may let a rare word pass, which costs time but changes no count.
+  cut the suffixes. So do pairs of words: they are routed and counted first, as short hashes,
+  and the parts of rare pairs are abandoned before any longer suffix travels. What is frequent
+  is kept in bit tables of fixed size, where chance neighbours may let a rare word or pair
+  pass, which costs time but changes no count.
 * Equal suffixes of a slice travel as one with a weight.
 * Leading words are two, or more where so many suffixes begin with the same two words that
   one task could not hold them. Hashed totals of fixed size tell which. The counts of such
@@ -87,15 +89,26 @@ def numbered_words(docs: DataFrame) -> DataFrame:
 ARROW_WORD = pa.struct([("lang", pa.string()), ("word", pa.binary()), ("key", pa.int64()), ("count", pa.int64())])
 
 
-def suffixes(keys: np.ndarray) -> np.ndarray:
-    """Per position with at least two words up to the next 0 those words, up to LONGEST, then zeros; one row per depth."""
+def suffixes(keys: np.ndarray, joined: np.ndarray | None = None) -> np.ndarray:
+    """Per position with at least two words up to the next 0 those words, up to LONGEST, then zeros; one row per depth.
+
+    ``joined`` tells for each position whether its word and the next may stand in one suffix.
+    """
     padded = np.r_[keys, np.zeros(LONGEST, np.int64)]
+    after = padded[1:].copy()
+    if joined is not None:
+        after[:len(keys)][~joined] = 0
     rows = [keys]
     for depth in range(1, LONGEST):
-        rows.append(np.where(rows[-1] == 0, 0, padded[depth:depth + len(keys)]))
+        rows.append(np.where((rows[-1] == 0) | (after[depth - 1:depth - 1 + len(keys)] == 0), 0, padded[depth:depth + len(keys)]))
     return np.array(rows)[:, rows[1] != 0]
 
 
+def pair_hashes(keys: np.ndarray) -> np.ndarray:
+    """The hash of each word and the next."""
+    return next(leads(np.array([keys, np.r_[keys[1:], 0]])))
+
+
 def leads(rows: np.ndarray) -> Iterator[np.ndarray]:
     """Hashes of the first two, three, ... words of each suffix, but not of all of them."""
     mixed = rows[0].astype(np.uint64)
@@ -104,8 +117,8 @@ def leads(rows: np.ndarray) -> Iterator[np.ndarray]:
         yield (mixed ^ (mixed >> np.uint64(32))) * MIX >> np.uint64(20)
 
 
-def frequent_words(counts: DataFrame) -> np.ndarray:
-    """A bit for each word of ``counts`` at its hashed place."""
+def bit_table(counts: DataFrame) -> np.ndarray:
+    """A bit for each ``key`` of ``counts`` at its hashed place."""
     place = F.pmod("key", F.lit(BIT_BLOCKS * BIT_BLOCK))
     rows = counts.groupBy(F.floor(place / BIT_BLOCK).alias("block")).agg(
         F.bitmap_construct_agg(place % BIT_BLOCK).alias("bits")).collect()
@@ -128,19 +141,68 @@ def summed_totals(numbered: DataFrame) -> np.ndarray:
     return sum(np.frombuffer(p["totals"], np.int64).reshape(LONGEST - 2, TOTALS) for p in parts)
 
 
-def dealt_suffixes(numbered: DataFrame, frequent: np.ndarray, totals: np.ndarray, least: int) -> DataFrame:
-    """Suffixes of frequent words with weights, packed by the group whose task sorts them.
+def pack(rows: np.ndarray) -> bytes:
+    """Rows of numbers below 2**32; all their high bytes come first and are mostly zeros, which take no room."""
+    return zstandard.compress(rows.astype("<u4").reshape(-1, 1).view(np.uint8)[:, ::-1].T.tobytes(), 1)
 
-    ``lead`` is the number of leading words that all their suffixes in the table share a group by.
+
+def unpack(packed: bytes, rows: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes[::-1].T).view("<u4").reshape(rows, -1).astype(np.int64)
+
+
+def frequent_words_at(keys: pa.Array, at: pa.Scalar, frequent: np.ndarray) -> np.ndarray:
+    """The key of the word at each place of a row, 0 for rare words and ends of pieces."""
+    known = np.r_[keys.to_numpy(), 0]
+    known[:-1][~frequent[known[:-1] % len(frequent)]] = 0
+    return known[np.frombuffer(at.as_buffer(), np.int32)]
+
+
+def frequent_pairs(numbered: DataFrame, frequent: np.ndarray, totals: np.ndarray, least: int) -> DataFrame:
+    """``key``, the last 32 bits of a hash, and ``count`` of all pairs of frequent words that occur ``least`` times.
+
+    Pairs with like hashes are counted as one, so a rare pair may be among them, but no frequent one is missing.
     """
     groups = int(totals[0].sum() // GROUP_ROWS) + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, at in zip(*batch.columns):
-                keys = np.r_[words.values.to_numpy(), 0]
-                keys[:-1][~frequent[keys[:-1] % len(frequent)]] = 0
-                rows = suffixes(keys[np.frombuffer(at.as_buffer(), np.int32)])
+                keys = frequent_words_at(words.values, at, frequent)
+                hashes = pair_hashes(keys)[(keys != 0) & (np.r_[keys[1:], 0] != 0)].astype(np.int64)
+                pairs, weights = np.unique((hashes >> 24) % groups << 32 | hashes & 0xFFFFFFFF, return_counts=True)
+                group = pairs >> 32
+                cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(pairs)] if len(pairs) else [0]
+                spans = [slice(*span) for span in zip(cuts[:-1], cuts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(group[span.start]) for span in spans], pa.int64()),
+                     pa.array([pack(np.array([pairs[span] & 0xFFFFFFFF, weights[span]])) for span in spans], pa.binary())],
+                    ["group", "pairs"])
+
+    def count(group: pa.Table) -> pa.Table:
+        pairs, weights = np.concatenate([unpack(p, 2) for p in group["pairs"].to_pylist()], axis=1)
+        order = np.argsort(pairs)
+        first = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        counts = np.add.reduceat(weights[order], first)
+        return pa.table({"key": pairs[order][first][counts >= least], "count": counts[counts >= least]})
+
+    return (numbered.select("words.key", "at").mapInArrow(deal, "group long, pairs binary")
+            .groupBy("group").applyInArrow(count, "key long, count long"))
+
+
+def dealt_suffixes(numbered: DataFrame, frequent: np.ndarray, pairs: np.ndarray, rows: int, totals: np.ndarray,
+                   least: int) -> DataFrame:
+    """Suffixes of frequent words and pairs with weights, about ``rows``, packed by the group whose task sorts them.
+
+    ``lead`` is the number of leading words that all their suffixes in the table share a group by.
+    """
+    groups = rows // GROUP_ROWS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, at in zip(*batch.columns):
+                keys = frequent_words_at(words.values, at, frequent)
+                rows = suffixes(keys, pairs[pair_hashes(keys) % np.uint64(len(pairs))])
                 if not rows.size:
                     continue
                 # Equal suffixes lie together after sorting by a hash; they are told apart by their words.
@@ -176,13 +238,13 @@ def dealt_suffixes(numbered: DataFrame, frequent: np.ndarray, totals: np.ndarray
 def pack_suffixes(rows: np.ndarray, weights: np.ndarray) -> tuple[bytes, bytes]:
     """The distinct words, and the suffixes as places in that list with their weights, which takes half the room."""
     keys, places = np.unique(rows, return_inverse=True)
-    return keys.tobytes(), zstandard.compress(np.vstack([places.reshape(rows.shape), weights]).astype(np.uint32).tobytes(), 1)
+    return keys.tobytes(), pack(np.vstack([places.reshape(rows.shape), weights]))
 
 
 def unpack_suffixes(keys: bytes, suffixes: bytes) -> np.ndarray:
     """One row per depth, and the weights as the last."""
-    packed = np.frombuffer(zstandard.decompress(suffixes), np.uint32).reshape(LONGEST + 1, -1)
-    return np.vstack([np.frombuffer(keys, np.int64)[packed[:-1]], packed[-1:].astype(np.int64)])
+    packed = unpack(suffixes, LONGEST + 1)
+    return np.vstack([np.frombuffer(keys, np.int64)[packed[:-1]], packed[-1:]])
 
 
 def sort_suffixes(rows: np.ndarray, weights: np.ndarray, least: int, lead: int = 2) -> Iterator[tuple[list[int], int]]:
@@ -236,7 +298,10 @@ def find_phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, shar
                   .agg(F.sum("w.count").alias("count")), "words")
     sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
     words = words.where(F.col("count") >= least)
-    dealt = dealt_suffixes(numbered, frequent_words(words), summed_totals(numbered), least)
+    frequent, totals = bit_table(words), summed_totals(numbered)
+    pairs = saved(frequent_pairs(numbered, frequent, totals, least), "pairs")
+    rows = pairs.agg(F.sum("count")).first()[0] or 0
+    dealt = dealt_suffixes(numbered, frequent, bit_table(pairs), rows, totals, least)
     phrases = saved(phrase_counts(dealt, least), "phrases")
 
     counts = phrases.unionByName(words.select(F.array("key").alias("keys"), "count"))
