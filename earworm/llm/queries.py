@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.llm import embeddings, line_dedup, mixing, packing, phrases, quality, repeats, secrets, sharding, simhash, token_files
+from earworm.llm import embeddings, line_dedup, mixing, packing, phrases, quality, repeats, secrets, sharding, simhash
+from earworm.llm import token_files, url_filter
 from earworm.llm.tables import input_table
 from earworm.llm.tokens import tokenizer_file
 from earworm.session import scratch_path
@@ -49,6 +50,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.group_near_vectors(input_table(spark, folder, "embeddings"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, rule and verdict; hosts are known by how many of their pages hold no proper text."""
+    pages = input_table(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.text_outcomes(pages)).select("page_id", "host", "path", "rule", "verdict")
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its bytes, those removed because they repeat earlier ones, and the hash of what is left."""
     return repeats.remove_repeats(input_table(spark, folder, "documents")).select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earworm.llm.quality import base_failed, measure
 from earworm.llm.tables import saved
 
 # Hosts and path starts, longest match first: a rule holds for the host and all below it.
@@ -27,6 +28,8 @@ SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
 BLOCK_ABOVE = 0.5
 BOUND_WIDTH = 1.64
 LEAST_WEIGHT, MOST_WEIGHT = 2.0, 1000.0
+# Scripts, styles, comments and tags; what is never closed ends with the page.
+MARKUP = r"(?is)<(script|style|noscript|template)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|</?[a-z!?][^>]*(?:>|\z)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -100,6 +103,18 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -
                          (rate - BOUND_WIDTH * F.sqrt(rate * (1 - rate) / (behind + 1))).alias("bound"))
 
 
+def text_outcomes(pages: DataFrame) -> DataFrame:
+    """Labels for ``judge_urls`` from the pages themselves: page_id, and quality 0 where the text fails the fixed quality rules.
+
+    The text is ``html`` without markup; a null ``html`` has no words and fails. A page_id that
+    several rows share is good only if all of them are.
+    """
+    texts = pages.select("page_id", F.regexp_replace(F.col("html").cast("string"), F.lit(MARKUP), F.lit(" ")).alias("text"))
+    counted = texts.select("page_id", measure("text").alias("counts")).select("page_id", "counts.*")
+    return (counted.groupBy("page_id").agg(F.min((~base_failed()).cast("int")).alias("quality"))
+            .withColumn("toxic", F.lit(None).cast("int")))
+
+
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = RULES,
                block_above: float = BLOCK_ABOVE, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """page_id, host, path, rule, verdict, rate and bound of every page.
