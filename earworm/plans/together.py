@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.operators.history import first_loaded
+from earworm.operators.numbering import dense_ids
+from earworm.operators.overlap import similar_sets
 from earworm.plans.listening import session_plays
 from earworm.session import scratch_path
 from earworm.sinks.files import written_once
@@ -54,27 +56,10 @@ def tracks_played_together(spark: SparkSession, folder: str, min_sessions: int =
 def similar_listeners(spark: SparkSession, folder: str, least: float = 0.6, min_tracks: int = 5) -> DataFrame:
     """Pairs of listeners whose track sets have a Jaccard similarity of ``least`` or more, with that similarity.
 
-    Two sets that similar share a track among the first few of each when tracks are put in one
-    order, and their sizes are close. With the rarest tracks first, popular ones bring almost
-    nobody together. Pairs that meet are compared exactly, so none is missed or wrong.
+    All pairs of listeners with sets of similar size are compared exactly, so none is missed or wrong.
     """
-    plays = written_once(read_table(spark, folder, "play_history").select("listener_id", "track_id").distinct(),
+    plays = written_once(read_table(spark, folder, "play_history").select("listener_id", "track_id").dropna().distinct(),
                          scratch_path(spark, "listener_tracks"))
-    popularity = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
-    listener = Window.partitionBy("listener_id")
-    size = F.count(F.lit(1)).over(listener)
-    ranked = (plays.join(popularity, "track_id").withColumn("size", size).where(F.col("size") >= min_tracks)
-              .withColumn("place", F.row_number().over(listener.orderBy("listeners", "track_id"))))
-    # Without these first tracks a set has too few left to share.
-    first = written_once(ranked.where(F.col("place") <= F.col("size") - F.ceil(F.lit(least) * F.col("size") - 1e-9) + 1)
-                         .select("listener_id", "track_id", "size"), scratch_path(spark, "first_tracks"))
-    a, b = first.alias("a"), first.alias("b")
-    met = (a.join(b, "track_id").where((F.col("a.listener_id") < F.col("b.listener_id"))
-                                       & (F.least("a.size", "b.size") >= F.lit(least) * F.greatest("a.size", "b.size") - 1e-9))
-           .select(F.col("a.listener_id").alias("listener_a"), F.col("b.listener_id").alias("listener_b")).distinct())
-    sets = plays.groupBy("listener_id").agg(F.collect_list("track_id").alias("tracks"))
-    both = (met.join(sets.select(F.col("listener_id").alias("listener_a"), F.col("tracks").alias("ours")), "listener_a")
-            .join(sets.select(F.col("listener_id").alias("listener_b"), F.col("tracks").alias("theirs")), "listener_b"))
-    shared = F.size(F.array_intersect("ours", "theirs"))
-    return (both.select("listener_a", "listener_b", (shared / (F.size("ours") + F.size("theirs") - shared)).alias("jaccard_est"))
-            .where(F.col("jaccard_est") >= least))
+    sets = (plays.join(dense_ids(plays, "track_id", "number"), "track_id").groupBy(F.col("listener_id").alias("id"))
+            .agg(F.collect_list("number").alias("items")).where(F.size("items") >= min_tracks))
+    return similar_sets(sets, least).select(F.col("a").alias("listener_a"), F.col("b").alias("listener_b"), F.col("jaccard").alias("jaccard_est"))
