@@ -44,8 +44,15 @@ def _nearest(apart: np.ndarray, ids: list[list[str]], k: int) -> list[list[tuple
     return found
 
 
-def _tile(row: dict) -> tuple[np.ndarray, list[list[str]]]:
-    return np.array([p["point"] for p in row]), [p["ids"] for p in row]
+def _vectors(points: pa.ListScalar) -> np.ndarray:
+    """The points of one tile as rows, without a Python object for each number."""
+    return np.asarray(points.values.field("point").flatten()).reshape(len(points), -1)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, each still in Arrow's form, so that only one at a time is unpacked."""
+    for batch in batches:
+        yield from zip(*batch.columns)
 
 
 def nearest_neighbours(points: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
@@ -83,37 +90,37 @@ def nearest_neighbours(points: DataFrame, k: int = 5, pivots: int = PIVOTS) -> D
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Neighbours within the tile, the distance to beat, and the other tiles that may hold nearer points."""
-        for batch in batches:
-            for cell, tile, members in zip(*(c.to_pylist() for c in batch.columns)):
-                vectors, ids = _tile(members)
-                near = _nearest(distances(vectors, vectors), ids, k + 1)
-                beat = np.array([n[k][0] if len(n) > k else np.inf for n in near])
-                open_cells = ((distances(vectors, centres) - radius <= beat[:, None] + SLACK).any(axis=0)).nonzero()[0].tolist()
-                targets = [{"cell": c, "tile": t} for c in open_cells for t in range(tiles_of[c]) if (c, t) != (cell, tile)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([cell], pa.int32()), pa.array([tile], pa.int32()),
-                     pa.array([targets], pa.list_(pa.struct([("cell", pa.int32()), ("tile", pa.int32())]))),
-                     pa.array([[{"point": p["point"], "beat": b, "near": [dict(zip(("distance", "id"), x)) for x in n]}
-                                for p, b, n in zip(members, beat.tolist(), near)]],
-                              pa.list_(pa.struct([("point", pa.list_(pa.float64())), ("beat", pa.float64()), ("near", ARROW_NEAR)])))],
-                    ["cell", "tile", "targets", "seekers"])
+        for cell, tile, members in _rows(batches):
+            cell, tile, vectors, ids = cell.as_py(), tile.as_py(), _vectors(members), members.values.field("ids").to_pylist()
+            near = _nearest(distances(vectors, vectors), ids, k + 1)
+            beat = np.array([n[k][0] if len(n) > k else np.inf for n in near])
+            open_cells = ((distances(vectors, centres) - radius <= beat[:, None] + SLACK).any(axis=0)).nonzero()[0].tolist()
+            targets = [{"cell": c, "tile": t} for c in open_cells for t in range(tiles_of[c]) if (c, t) != (cell, tile)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([cell], pa.int32()), pa.array([tile], pa.int32()),
+                 pa.array([targets], pa.list_(pa.struct([("cell", pa.int32()), ("tile", pa.int32())]))),
+                 pa.array([[{"point": p, "beat": b, "near": [dict(zip(("distance", "id"), x)) for x in n]}
+                            for p, b, n in zip(vectors.tolist(), beat.tolist(), near)]],
+                          pa.list_(pa.struct([("point", pa.list_(pa.float64())), ("beat", pa.float64()), ("near", ARROW_NEAR)])))],
+                ["cell", "tile", "targets", "seekers"])
 
     seeking = written_once(tiles.mapInArrow(look_around, (
         "cell int, tile int, targets array<struct<cell: int, tile: int>>, "
         "seekers array<struct<point: array<double>, beat: double, near: array<struct<distance: double, id: string>>>>")), scratch_path(spark, "seeking"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seekers, members, cell in zip(*(c.to_pylist() for c in batch.columns)):
-                vectors, beat = np.array([s["point"] for s in seekers]), np.array([s["beat"] for s in seekers])
-                may = distances(vectors, centres[[cell]])[:, 0] - radius[cell] <= beat + SLACK
-                others, ids = _tile(members)
-                apart = distances(vectors[may], others)
-                nearer = (apart <= beat[may][:, None]).any(axis=1)
-                near = [[n for n in found if n[0] <= limit] for found, limit in zip(_nearest(apart[nearer], ids, k + 1), beat[may][nearer])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(vectors[may][nearer].tolist(), pa.list_(pa.float64())),
-                     pa.array([[dict(zip(("distance", "id"), x)) for x in n] for n in near], ARROW_NEAR)], ["point", "near"])
+        for seekers, members, cell in _rows(batches):
+            cell, vectors, beat = cell.as_py(), _vectors(seekers), np.asarray(seekers.values.field("beat"))
+            may = distances(vectors, centres[[cell]])[:, 0] - radius[cell] <= beat + SLACK
+            apart = distances(vectors[may], _vectors(members))
+            nearer = (apart <= beat[may][:, None]).any(axis=1)
+            if not nearer.any():
+                continue
+            ids = members.values.field("ids").to_pylist()
+            near = [[n for n in found if n[0] <= limit] for found, limit in zip(_nearest(apart[nearer], ids, k + 1), beat[may][nearer])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(vectors[may][nearer].tolist(), pa.list_(pa.float64())),
+                 pa.array([[dict(zip(("distance", "id"), x)) for x in n] for n in near], ARROW_NEAR)], ["point", "near"])
 
     # A row holds two tiles, however many points look into a crowded cell.
     pairs = (seeking.select("cell", "tile", F.explode("targets").alias("to")).select("cell", "tile", F.col("to.cell").alias("other"), F.col("to.tile").alias("part"))

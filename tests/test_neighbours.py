@@ -42,3 +42,12 @@ def test_similar_tracks_by_features(spark, sf001):
     got = features.similar_tracks_by_features(spark, sf001)
     assert got.columns == ["track_id", "rank", "neighbour_id", "distance"]
     assert normalise(tuple(r) for r in got.collect()) == normalise(brute_force(tracks, 5))
+
+
+def test_tiles_are_read_from_any_part_of_a_batch():
+    import pyarrow as pa
+    tile = lambda start, n: [{"point": [float(start + i), 0.5], "ids": [f"p{start + i}"]} for i in range(n)]
+    batch = pa.record_batch([pa.array([tile(0, 3), tile(3, 1), tile(4, 2)])], ["members"])
+    got = [(neighbours._vectors(members).tolist(), members.values.field("ids").to_pylist()) for members, in neighbours._rows([batch, batch.slice(1)])]
+    want = [([p["point"] for p in t], [p["ids"] for p in t]) for t in (tile(0, 3), tile(3, 1), tile(4, 2))]
+    assert got == want + want[1:]
