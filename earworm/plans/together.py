@@ -19,38 +19,45 @@ BLOCK_TRACKS = 200
 COPY_ORDER = ["upload_timestamp", "batch_id", "played_at", "track_id"]
 
 
-def _block_pairs(one: Column, other: Column) -> Column:
-    """All pairs of different tracks from two blocks, each pair in byte order."""
-    return F.flatten(F.transform(one, lambda a: F.transform(
-        F.filter(other, lambda b: b != a), lambda b: F.struct(F.least(a, b).alias("track_a"), F.greatest(a, b).alias("track_b")))))
+def _pair(a: Column, b: Column) -> Column:
+    """Two track numbers as one long."""
+    return F.shiftleft(F.least(a, b).cast("long"), 32) + F.greatest(a, b)
 
 
 def tracks_played_together(spark: SparkSession, folder: str, min_sessions: int = 3) -> DataFrame:
     """Pairs of tracks that share at least ``min_sessions`` sessions, with how much more often than chance (lift).
 
     Tracks in fewer sessions than that leave first: none of their pairs can qualify. A session's
-    tracks are dealt into blocks, and every two blocks meet in a row of their own.
+    tracks are dealt into blocks, and every two blocks meet in a row of their own. Tracks go by
+    numbers until the pairs are counted.
     """
     session = ["listener_id", "session_no"]
     plays = first_loaded(read_table(spark, folder, "play_history").select("listener_id", "unique_id", *COPY_ORDER), order=COPY_ORDER)
+    plays = written_once(plays.select("listener_id", "unique_id", "played_at", "track_id"), scratch_path(spark, "plays"))
     sessions = written_once(session_plays(plays).select(*session, "track_id").distinct(), scratch_path(spark, "session_tracks"))
     total = sessions.select(*session).distinct().count()
     counts = sessions.groupBy("track_id").agg(F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= min_sessions)
-    kept = sessions.join(counts.select("track_id"), "track_id")
-    sizes = kept.groupBy(*session).agg(F.ceil(F.count(F.lit(1)) / BLOCK_TRACKS).alias("blocks")).where(F.col("blocks") > 0)
-    blocks = written_once(kept.join(sizes, session).groupBy(*session, F.pmod(F.xxhash64("track_id"), F.col("blocks")).alias("block"))
-                          .agg(F.collect_list("track_id").alias("tracks")), scratch_path(spark, "session_blocks"))
+    counts = written_once(counts.join(dense_ids(counts, "track_id", "number"), "track_id"), scratch_path(spark, "track_sessions"))
+    kept = sessions.join(counts.select("track_id", "number"), "track_id").select(*session, "number")
+    # A session comes together once, and only long ones are dealt out again.
+    whole = kept.groupBy(*session).agg(F.collect_list("number").alias("tracks")).withColumn("blocks", F.ceil(F.size("tracks") / BLOCK_TRACKS))
+    whole = written_once(whole.where(F.size("tracks") > 1), scratch_path(spark, "session_blocks"))
+    long = whole.where(F.col("blocks") > 1).select(*session, F.explode("tracks").alias("number"), "blocks")
+    blocks = written_once(long.groupBy(*session, F.pmod(F.xxhash64("number"), F.col("blocks")).alias("block"))
+                          .agg(F.collect_list("number").alias("tracks")), scratch_path(spark, "long_session_blocks"))
     others = blocks.select(*session, F.col("block").alias("other"), F.col("tracks").alias("others"))
-    within = blocks.select(F.explode(F.filter(_block_pairs(F.col("tracks"), F.col("tracks")), lambda p: p["track_a"] < p["track_b"])).alias("p"))
-    # Inside one block each pair is met from both sides.
-    within = within.groupBy("p").agg((F.count(F.lit(1)) / 2).cast("long").alias("n"))
-    across = (blocks.join(others, session).where(F.col("block") < F.col("other"))
-              .select(F.explode(_block_pairs(F.col("tracks"), F.col("others"))).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n")))
-    pairs = within.unionByName(across).groupBy("p").agg(F.sum("n").alias("together")).where(F.col("together") >= min_sessions)
-    side = {s: counts.select(F.col("track_id").alias(f"track_{s}"), F.col("sessions").alias(f"sessions_{s}")) for s in "ab"}
+    within = whole.where(F.col("blocks") == 1).select("tracks").unionByName(blocks.select("tracks")).select(F.explode(F.flatten(
+        F.transform("tracks", lambda a: F.transform(F.filter("tracks", lambda b: b > a), lambda b: _pair(a, b))))).alias("p"))
+    across = (blocks.join(others, session).where(F.col("block") < F.col("other")).select(F.explode(F.flatten(
+        F.transform("tracks", lambda a: F.transform("others", lambda b: _pair(a, b))))).alias("p")))
+    pairs = within.unionByName(across).groupBy("p").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_sessions)
+    one, other = (counts.select(F.col("number").alias(n), F.struct("track_id", "sessions").alias(f"track_{n}")) for n in ("one", "other"))
+    named = (pairs.select(F.shiftright("p", 32).cast("int").alias("one"), F.col("p").bitwiseAND(0xFFFFFFFF).cast("int").alias("other"), "together")
+             .join(one, "one").join(other, "other").select("together", F.least("track_one", "track_other").alias("a"), F.greatest("track_one", "track_other").alias("b"))
+             .select(F.col("a.track_id").alias("track_a"), F.col("b.track_id").alias("track_b"), "together",
+                     F.col("a.sessions").alias("sessions_a"), F.col("b.sessions").alias("sessions_b")))
     lift = F.col("together").cast("double") * total / (F.col("sessions_a").cast("double") * F.col("sessions_b"))
-    return (pairs.select("p.*", "together").join(side["a"], "track_a").join(side["b"], "track_b")
-            .select("track_a", "track_b", "together", "sessions_a", "sessions_b", lift.alias("lift")))
+    return named.withColumn("lift", lift)
 
 
 def similar_listeners(spark: SparkSession, folder: str, least: float = 0.6, min_tracks: int = 5) -> DataFrame:

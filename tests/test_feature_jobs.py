@@ -152,3 +152,9 @@ def test_similar_listeners(spark, tmp_path):
     spark.createDataFrame(rows, "listener_id long, track_id string").write.parquet(f"{tmp_path}/play_history.parquet")
     alike = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2) if min(len(sets[a]), len(sets[b])) >= 5]
     assert rows_of(together.similar_listeners(spark, str(tmp_path))) == normalise(x for x in alike if x[2] >= 0.6)
+
+
+def test_pairs_of_tracks_are_counted_once_and_by_number(spark, folder):
+    plan = together.tracks_played_together(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "Aggregate [p#" in line]
+    assert len(counted) == 1 and "struct" not in plan.split("Generate explode")[0].split("Aggregate [p#")[1]
