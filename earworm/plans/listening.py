@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from earworm.functions import split_artists
 from earworm.operators.history import canonical_plays, top_k
 from earworm.operators.sequence import running_count, with_neighbours
+from earworm.session import scratch_path
+from earworm.sinks.files import written_once
 from earworm.sources.tables import read_history
 
 MINUTE_MS = 60000.0
@@ -326,6 +328,7 @@ def transition_edges(plays: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
 def track_transition_rank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
     """PageRank of tracks in the graph of what listeners play next (within 30 minutes)."""
     from earworm.operators.graph import pagerank
-    edges = transition_edges(plays_of(spark, folder))
+    plays = plays_of(spark, folder).select("listener_id", "unique_id", "played_at", "track_id")
+    edges = transition_edges(written_once(plays, scratch_path(spark, "plays")))
     ranked = pagerank(edges, damping=damping)
     return ranked.select(F.col("node").alias("track_id"), "score", "in_weight")

@@ -174,3 +174,17 @@ def test_compacting_in_place_empties_days_of_repeats(spark, sf0001, tmp_path):
     want = day.select("listener_id", "unique_id").distinct().count()
     assert want > 0 and history_checks.compact_history(spark, str(tmp_path), table).count() == want
     assert spark.read.parquet(table).count() == want
+
+
+def test_ranks_move_numbers_instead_of_names(spark, monkeypatch):
+    from earworm.operators import graph
+    numbered = []
+    monkeypatch.setattr(graph, "dense_ids", lambda df, *names, number=graph.dense_ids: numbered.append(df.distinct().count()) or number(df, *names))
+    edges = [("a", "b", 1), ("b", "a", 2), ("c", "a", 1), ("c", "d", 3)]
+    got = {r.node: (r.score, r.in_weight) for r in pagerank(spark.createDataFrame(edges, "src string, dst string, weight int")).collect()}
+    flow = np.full((4, 4), 0.25)
+    for src, n in zip("abc", range(3)):
+        flow[:, n] = [sum(w for s, d, w in edges if (s, d) == (src, dst)) for dst in "abcd"]
+        flow[:, n] /= flow[:, n].sum()
+    want = np.linalg.solve(np.eye(4) - 0.85 * flow, np.full(4, 0.15 / 4))
+    assert numbered == [4] and np.allclose([got[n][0] for n in "abcd"], want) and [got[n][1] for n in "abcd"] == [3, 1, 0, 3]
